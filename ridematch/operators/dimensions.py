@@ -1,6 +1,6 @@
 """Small fixed dimensions: fleets, taxi zones and zone name overrides.
 
-They are broadcast into joins; their size does not grow with the trip data.
+Their size does not grow with the trip data, so Spark broadcasts them into joins after its own size check.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ ZONE_COLUMNS = ["zone_id", "borough", "zone_name", "service_zone", "center_lon",
 
 def rename_areas(zones: DataFrame, renames: DataFrame) -> DataFrame:
     """Zones with their override names applied (trimmed); other attributes unchanged."""
-    overrides = F.broadcast(renames.select("zone_id", F.trim(F.col("new_name")).alias("new_name")))
+    overrides = renames.select("zone_id", F.trim(F.col("new_name")).alias("new_name"))
     return zones.join(overrides, "zone_id", "left").select(
         "zone_id", "borough", F.coalesce(F.col("new_name"), F.col("zone_name")).alias("zone_name"),
         "service_zone", "center_lon", "center_lat",
@@ -22,7 +22,7 @@ def rename_areas(zones: DataFrame, renames: DataFrame) -> DataFrame:
 
 def join_cab_types(trips: DataFrame, cab_types: DataFrame) -> DataFrame:
     """Trips with their fleet name resolved from ``cab_type_id``."""
-    return trips.join(F.broadcast(cab_types.withColumnRenamed("name", "cab_type")), "cab_type_id", "left")
+    return trips.join(cab_types.withColumnRenamed("name", "cab_type"), "cab_type_id", "left")
 
 
 def union_fleets(*fleets: tuple[DataFrame, int]) -> DataFrame:
@@ -32,3 +32,11 @@ def union_fleets(*fleets: tuple[DataFrame, int]) -> DataFrame:
         tagged = df.withColumn("cab_type_id", F.lit(cab_type_id))
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     return out
+
+
+# DuckDB statement of the same result, for testing against an independent engine.
+RENAMED_ZONES_SQL = """
+SELECT z.zone_id, z.borough, coalesce(trim(r.new_name), z.zone_name) AS zone_name, z.service_zone,
+  z.center_lon, z.center_lat
+FROM taxi_zones z LEFT JOIN zone_renames r USING (zone_id)
+"""

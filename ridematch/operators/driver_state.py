@@ -152,3 +152,57 @@ def driver_state_wkt(state: DataFrame) -> DataFrame:
 def active_drivers(state: DataFrame) -> DataFrame:
     """Drivers whose trips are still running (status not exactly ``Closed`` or ``Done``)."""
     return state.filter(~F.col("status").isin(*FINISHED))
+
+
+# --- DuckDB statement of the same fold, for testing against an independent engine ----------
+
+
+def _after(a: str, b: str) -> str:
+    """SQL: event ``a`` comes after event ``b`` in (ts, partition, offset) order."""
+    return (
+        f'({a}.ts > {b}.ts OR ({a}.ts = {b}.ts AND ({a}."partition" > {b}."partition"'
+        f' OR ({a}."partition" = {b}."partition" AND {a}."offset" > {b}."offset"))))'
+    )
+
+
+def driver_state_sql(events_sql: str) -> str:
+    """The state table folded from the events that ``events_sql`` returns."""
+    return f"""
+WITH ev AS ({events_sql}),
+opens AS (
+  SELECT * FROM ev WHERE status = 'New'
+  QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY ts, "partition", "offset") = 1
+),
+later AS (
+  SELECT e.* FROM ev e JOIN opens o USING (trip_id) WHERE {_after("e", "o")}
+),
+last_status AS (
+  SELECT trip_id, status, ts FROM later WHERE status <> 'New'
+  QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY ts DESC, "partition" DESC, "offset" DESC) = 1
+),
+last_move AS (
+  SELECT trip_id, cur_lon, cur_lat, ts FROM later WHERE status <> 'New' AND status <> 'Done'
+  QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY ts DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT o.trip_id, o.start_lon, o.start_lat, o.end_lon, o.end_lat,
+  CASE WHEN m.trip_id IS NULL THEN o.cur_lon ELSE m.cur_lon END AS cur_lon,
+  CASE WHEN m.trip_id IS NULL THEN o.cur_lat ELSE m.cur_lat END AS cur_lat,
+  CASE WHEN s.trip_id IS NULL THEN 'New' ELSE s.status END AS status,
+  CASE WHEN s.trip_id IS NULL THEN o.ts ELSE s.ts END AS updated_ts
+FROM opens o LEFT JOIN last_status s USING (trip_id) LEFT JOIN last_move m USING (trip_id)
+"""
+
+
+def open_trips_sql(events_sql: str) -> str:
+    return f"""
+SELECT trip_id, start_lon, start_lat, end_lon, end_lat, cur_lon, cur_lat, ts AS opened_ts
+FROM ({events_sql}) WHERE status = 'New'
+QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY ts, "partition", "offset") = 1
+"""
+
+
+def close_trips_sql(events_sql: str) -> str:
+    state = driver_state_sql(events_sql)
+    return f"""
+SELECT trip_id, status, updated_ts AS closed_ts FROM ({state}) WHERE status IN ('Closed', 'Done')
+"""

@@ -111,7 +111,7 @@ def road_edges(clipped_ways: DataFrame, clipped_nodes: DataFrame, speeds: DataFr
         F.col("id").alias("way_id"), "nd",
         _first_tag(F.col("tags"), "highway").alias("highway"),
         F.lower(F.trim(_first_tag(F.col("tags"), "oneway"))).alias("oneway"),
-    ).join(F.broadcast(speeds), "highway")
+    ).join(speeds, "highway")
     refs = roads.select("way_id", F.posexplode("nd").alias("pos", "ref")).join(
         clipped_nodes.select(F.col("id").alias("ref"), "lon", "lat"), "ref"
     )
@@ -166,3 +166,47 @@ def road_table(edges: DataFrame) -> DataFrame:
         gid.cast("long").alias("gid"), "source", "target", "cost_s", "reverse_cost_s", "length_m", "highway",
         F.lit(None).cast("string").alias("name"), "geom",
     )
+
+
+# --- DuckDB statements of the same results, for testing against an independent engine -----
+
+MERGED_NODES_SQL = """
+SELECT id, lon, lat, version, ts FROM osm_nodes
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, extract) = 1
+"""
+
+MERGED_WAYS_SQL = """
+SELECT id, nd, tags, version FROM osm_ways
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, extract) = 1
+"""
+
+CLIPPED_NODES_SQL = f"""
+SELECT id, lon, lat FROM ({MERGED_NODES_SQL})
+WHERE lon BETWEEN -74.584213 AND -71.757647 AND lat BETWEEN 40.472283 AND 41.189624
+"""
+
+CLIPPED_WAYS_SQL = f"""
+WITH w AS ({MERGED_WAYS_SQL}), c AS ({CLIPPED_NODES_SQL}),
+r AS (SELECT id, unnest(nd) AS ref FROM w),
+hits AS (SELECT r.id, count(*)::INTEGER AS inside FROM r JOIN c ON c.id = r.ref GROUP BY r.id)
+SELECT w.id, w.nd, w.tags, hits.inside FROM w JOIN hits USING (id)
+"""
+
+DANGLING_WAY_REFS_SQL = f"""
+WITH w AS ({MERGED_WAYS_SQL}),
+r AS (SELECT id AS way_id, unnest(range(len(nd))) AS pos, unnest(nd) AS ref FROM w)
+SELECT way_id, pos::INTEGER AS pos, ref FROM r WHERE ref NOT IN (SELECT DISTINCT id FROM osm_nodes)
+"""
+
+MAP_TILES_SQL = f"""
+WITH c AS ({CLIPPED_NODES_SQL}),
+nt AS (
+  SELECT id, (CASE WHEN lat >= 40.611474 THEN 'N' ELSE 'S' END) || (CASE WHEN lon >= -74.543049 THEN 'E' ELSE 'W' END) AS tile
+  FROM c
+),
+w AS ({CLIPPED_WAYS_SQL}),
+r AS (SELECT id, unnest(nd) AS ref FROM w)
+SELECT 'node' AS kind, id, tile FROM nt
+UNION ALL
+SELECT DISTINCT 'way' AS kind, r.id, nt.tile FROM r JOIN nt ON nt.id = r.ref
+"""

@@ -200,3 +200,92 @@ def late_arrivals(*topics: DataFrame, block_size: int = 1 << 20) -> DataFrame:
             (F.unix_micros("prior_max") - F.unix_micros("ts")).alias("lag_us"),
         )
     )
+
+
+# --- DuckDB statements of the same results, for testing against an independent engine -----
+
+# A field that is a finite decimal number (spaces around allowed), else NULL; {f} is the field.
+_SQL_NUMBER = (
+    "CASE WHEN regexp_full_match({f}, ' *[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)? *')"
+    " AND isfinite(TRY_CAST(trim({f}) AS DOUBLE)) THEN TRY_CAST(trim({f}) AS DOUBLE) END"
+)
+
+
+def _sql_numbers(count: int) -> str:
+    return ",\n    ".join(_SQL_NUMBER.format(f=f"f[{i + 1}]") + f" AS v{i}" for i in range(1, count + 1))
+
+
+DRIVER_MESSAGES_CLASSIFIED_SQL = f"""
+SELECT topic, "partition", "offset", value, ts, n, f[1] AS trip_id, f[8] AS status,
+    v1, v2, v3, v4, v5, v6,
+    CASE
+      WHEN n <> 8 THEN 'field_count'
+      WHEN f[1] = '' THEN 'empty_id'
+      WHEN f[8] = 'Done' THEN NULL
+      WHEN f[8] = 'New' AND (v1 IS NULL OR v2 IS NULL OR v3 IS NULL OR v4 IS NULL OR v5 IS NULL OR v6 IS NULL)
+        THEN 'bad_number'
+      WHEN f[8] = 'New' AND (v1 = 0 OR v2 = 0 OR v3 = 0 OR v4 = 0 OR v5 = 0 OR v6 = 0) THEN 'zero_number'
+      WHEN f[8] <> 'New' AND (v3 IS NULL OR v4 IS NULL) THEN 'bad_number'
+      WHEN f[8] <> 'New' AND (v3 = 0 OR v4 = 0) THEN 'zero_number'
+    END AS reason
+FROM (
+  SELECT topic, "partition", "offset", value, ts, f, len(f) AS n,
+    {_sql_numbers(6)}
+  FROM (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value,
+      "timestamp" AS ts, string_split(value, ';') AS f
+    FROM driver_messages
+  )
+)
+"""
+
+DECODED_DRIVER_EVENTS_SQL = f"""
+SELECT "partition", "offset", ts, trip_id,
+  nullif(v1, 0) AS start_lon, nullif(v2, 0) AS start_lat, nullif(v3, 0) AS cur_lon,
+  nullif(v4, 0) AS cur_lat, nullif(v5, 0) AS end_lon, nullif(v6, 0) AS end_lat, status
+FROM ({DRIVER_MESSAGES_CLASSIFIED_SQL}) WHERE reason IS NULL
+"""
+
+REQUEST_MESSAGES_CLASSIFIED_SQL = f"""
+SELECT topic, "partition", "offset", value, ts, n, f[1] AS trip_id, v1, v2, v3, v4,
+    CASE
+      WHEN n <> 6 THEN 'field_count'
+      WHEN f[1] = '' THEN 'empty_id'
+      WHEN v1 IS NULL OR v2 IS NULL OR v3 IS NULL OR v4 IS NULL THEN 'bad_number'
+      WHEN v1 = 0 OR v2 = 0 OR v3 = 0 OR v4 = 0 THEN 'zero_number'
+    END AS reason
+FROM (
+  SELECT topic, "partition", "offset", value, ts, f, len(f) AS n,
+    {_sql_numbers(4)}
+  FROM (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value,
+      "timestamp" AS ts, string_split(value, ';') AS f
+    FROM rider_messages
+  )
+)
+"""
+
+DECODED_REQUESTS_SQL = f"""
+SELECT trip_id, ts, v1 AS start_lon, v2 AS start_lat, v3 AS end_lon, v4 AS end_lat
+FROM ({REQUEST_MESSAGES_CLASSIFIED_SQL}) WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY ts, "partition", "offset") = 1
+"""
+
+MESSAGE_REJECTS_SQL = f"""
+SELECT topic, "partition", "offset", value, reason FROM ({DRIVER_MESSAGES_CLASSIFIED_SQL}) WHERE reason IS NOT NULL
+UNION ALL
+SELECT topic, "partition", "offset", value, reason FROM ({REQUEST_MESSAGES_CLASSIFIED_SQL}) WHERE reason IS NOT NULL
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT topic, "partition", "offset", ts, prior_max, (epoch_us(prior_max) - epoch_us(ts)) AS lag_us
+FROM (
+  SELECT topic, "partition", "offset", ts,
+    max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp" AS ts
+    FROM (SELECT * FROM driver_messages UNION ALL SELECT * FROM rider_messages)
+  )
+)
+WHERE ts < prior_max
+"""

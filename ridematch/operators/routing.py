@@ -282,3 +282,11 @@ def one_to_many(sources: DataFrame, targets: DataFrame, arcs: DataFrame, max_tar
         return search(pd.DataFrame({"src": [src] * len(wanted.value), "dst": wanted.value}))
 
     return sources.select(F.col("src").cast("long")).dropna().distinct().groupBy("src").applyInPandas(run, COSTS_SCHEMA)
+
+
+# DuckDB statement of the same result, for testing against an independent engine.
+DIRECTED_ARCS_SQL = """
+SELECT gid, true AS forward, source AS src, target AS dst, cost_s AS cost FROM ways WHERE cost_s >= 0
+UNION ALL
+SELECT gid, false AS forward, target AS src, source AS dst, reverse_cost_s AS cost FROM ways WHERE reverse_cost_s >= 0
+"""

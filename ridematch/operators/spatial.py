@@ -284,3 +284,66 @@ def _expand_offsets(base: DataFrame, keys: list[str], reach: int) -> DataFrame:
 
 def _empty_shortlist(spark) -> DataFrame:
     return spark.createDataFrame([], "trip_id string, rank int, driver_trip_id string, score double")
+
+
+# --- DuckDB statements of the same results by brute force, for testing --------------------
+
+
+def shortlist_sql(requests_sql: str, state_sql: str, k: int = 3) -> str:
+    """Every request scored against every driver, lowest k kept (ties by driver trip id)."""
+    return f"""
+WITH r AS ({requests_sql}), d AS ({state_sql}),
+s AS (
+  SELECT r.trip_id, d.trip_id AS driver_trip_id,
+    sqrt((d.cur_lon - r.start_lon) * (d.cur_lon - r.start_lon) + (d.cur_lat - r.start_lat) * (d.cur_lat - r.start_lat))
+    + sqrt((d.end_lon - r.end_lon) * (d.end_lon - r.end_lon) + (d.end_lat - r.end_lat) * (d.end_lat - r.end_lat)) AS score
+  FROM r CROSS JOIN d
+)
+SELECT trip_id, rank::INTEGER AS rank, driver_trip_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY score, driver_trip_id) AS rank FROM s
+) WHERE rank <= {k}
+"""
+
+
+def snap_sql(points_sql: str, inputs: str = "") -> str:
+    """Every point against every segment of every edge; nearest edge, ties to the lowest gid.
+
+    ``inputs`` may define further named inputs (``name AS (...),``) that ``points_sql`` reads.
+    """
+    return f"""
+WITH {inputs} p AS ({points_sql}),
+seg AS (
+  SELECT gid, source, geom[i] AS a, geom[i + 1] AS b
+  FROM (SELECT gid, source, geom, unnest(range(1, len(geom))) AS i FROM ways WHERE len(geom) >= 2)
+  UNION ALL
+  SELECT gid, source, geom[1] AS a, geom[1] AS b FROM ways WHERE len(geom) = 1
+),
+pd AS (
+  SELECT p.lon, p.lat, seg.gid, seg.source, seg.a.lon AS ax, seg.a.lat AS ay,
+    seg.b.lon - seg.a.lon AS dx, seg.b.lat - seg.a.lat AS dy
+  FROM p CROSS JOIN seg
+),
+pt AS (
+  SELECT *, dx * dx + dy * dy AS len2,
+    greatest(0.0, least(1.0, ((lon - ax) * dx + (lat - ay) * dy) / nullif(dx * dx + dy * dy, 0))) AS tc
+  FROM pd
+),
+d AS (
+  SELECT lon, lat, gid, source,
+    CASE WHEN len2 = 0 THEN sqrt((lon - ax) * (lon - ax) + (lat - ay) * (lat - ay))
+      ELSE sqrt((lon - (ax + tc * dx)) * (lon - (ax + tc * dx)) + (lat - (ay + tc * dy)) * (lat - (ay + tc * dy)))
+    END AS d
+  FROM pt
+),
+e AS (SELECT lon, lat, gid, source, min(d) AS d FROM d GROUP BY lon, lat, gid, source)
+SELECT lon, lat, gid, source AS node, d AS distance FROM e
+QUALIFY row_number() OVER (PARTITION BY lon, lat ORDER BY d, gid) = 1
+"""
+
+
+TRIP_ENDPOINTS_SQL = """
+SELECT DISTINCT lon, lat FROM (
+  SELECT start_lon AS lon, start_lat AS lat FROM state UNION ALL SELECT end_lon, end_lat FROM state
+  UNION ALL SELECT start_lon, start_lat FROM requests UNION ALL SELECT end_lon, end_lat FROM requests
+) WHERE lon IS NOT NULL AND lat IS NOT NULL
+"""

@@ -1,18 +1,42 @@
-"""DuckDB SQL stating what some jobs return, used to test them against an independent engine.
+"""DuckDB statements of what some jobs return, keyed by job name.
 
-Each statement reads the input tables as views named after them and returns the job's columns.
+Each statement reads the input tables as views named after them (driver_messages,
+rider_messages, trip_lines, ways, ...) and returns the job's columns, so a job can be checked
+against an independent engine. The statements live beside the operators they describe.
 """
 
 from __future__ import annotations
 
-from importlib import resources
-
-ORACLE_FILES = {}
-
-
-def load(name: str) -> str:
-    """The reference SQL text stored beside the operators as ``<name>.sql``."""
-    return resources.files("ridematch.operators").joinpath(f"{name}.sql").read_text()
-
-
-ORACLES: dict[str, str] = {name: load(file) for name, file in ORACLE_FILES.items()}
+from ridematch.operators import dimensions, driver_state, maps, messages, routing, spatial, trips
+
+_EVENTS = messages.DECODED_DRIVER_EVENTS_SQL
+_STATE = driver_state.driver_state_sql(_EVENTS)
+_REQUESTS = messages.DECODED_REQUESTS_SQL
+
+ORACLES: dict[str, str] = {
+    "decode_driver_events": _EVENTS,
+    "decode_requests": _REQUESTS,
+    "message_rejects": messages.MESSAGE_REJECTS_SQL,
+    "late_arrivals": messages.LATE_ARRIVALS_SQL,
+    "open_trips": driver_state.open_trips_sql(_EVENTS),
+    "close_trips": driver_state.close_trips_sql(_EVENTS),
+    "rebuild_driver_state": _STATE,
+    "driver_state_as_of": driver_state.driver_state_sql(
+        f"SELECT * FROM ({_EVENTS}) WHERE ts <= TIMESTAMPTZ '2026-05-04 18:00:00+00'"
+    ),
+    "driver_state_stream": _STATE,
+    "directed_arcs": routing.DIRECTED_ARCS_SQL,
+    "shortlist": spatial.shortlist_sql(_REQUESTS, _STATE),
+    "snap_to_road": spatial.snap_sql(spatial.TRIP_ENDPOINTS_SQL, f"state AS ({_STATE}), requests AS ({_REQUESTS}),"),
+    "clean_trip_files": trips.CLEAN_TRIPS_SQL,
+    "trip_rejects": trips.TRIP_REJECTS_SQL,
+    "trip_quality_report": trips.TRIP_QUALITY_REPORT_SQL,
+    "densify_trips": trips.DENSIFIED_TRIPS_SQL,
+    "rename_areas": dimensions.RENAMED_ZONES_SQL,
+    "merge_extract_nodes": maps.MERGED_NODES_SQL,
+    "merge_extract_ways": maps.MERGED_WAYS_SQL,
+    "clip_map_nodes": maps.CLIPPED_NODES_SQL,
+    "clip_map_ways": maps.CLIPPED_WAYS_SQL,
+    "split_map_tiles": maps.MAP_TILES_SQL,
+    "dangling_way_refs": maps.DANGLING_WAY_REFS_SQL,
+}
