@@ -191,6 +191,18 @@ def broadcast_graph(spark: SparkSession, arcs: DataFrame, max_arcs: int = DEFAUL
     return spark.sparkContext.broadcast(RoadGraph.from_arcs(pdf))
 
 
+def _by_source(pairs: DataFrame, per_core: int = 4) -> DataFrame:
+    """Spread the searches: hash-partition pairs by source into a fixed number of partitions.
+
+    The pair rows are tiny while each search is CPU-heavy, so letting adaptive execution
+    coalesce this shuffle by bytes would put every search in one task. A repartition with an
+    explicit count is left as is, and the grouping by source reuses its partitioning.
+    """
+    spark = pairs.sparkSession
+    n = max(spark.sparkContext.defaultParallelism * per_core, 1)
+    return pairs.repartition(n, "src")
+
+
 def shortest_costs(
     pairs: DataFrame,
     arcs: DataFrame,
@@ -210,7 +222,7 @@ def shortest_costs(
         bc = graph if graph is not None else broadcast_graph(spark, arcs, max_broadcast_arcs)
         if bc is not None:
             schema = PATHS_SCHEMA if with_paths else COSTS_SCHEMA
-            return distinct_pairs.groupBy("src").applyInPandas(_search_group(bc, with_paths), schema)
+            return _by_source(distinct_pairs).groupBy("src").applyInPandas(_search_group(bc, with_paths), schema)
         if strategy == "broadcast":
             raise ValueError("road graph exceeds the broadcast limit")
     if with_paths:
@@ -281,7 +293,8 @@ def one_to_many(sources: DataFrame, targets: DataFrame, arcs: DataFrame, max_tar
         src = int(pdf["src"].iloc[0])
         return search(pd.DataFrame({"src": [src] * len(wanted.value), "dst": wanted.value}))
 
-    return sources.select(F.col("src").cast("long")).dropna().distinct().groupBy("src").applyInPandas(run, COSTS_SCHEMA)
+    srcs = sources.select(F.col("src").cast("long")).dropna().distinct()
+    return _by_source(srcs).groupBy("src").applyInPandas(run, COSTS_SCHEMA)
 
 
 # DuckDB statement of the same result, for testing against an independent engine.

@@ -26,7 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridematch.functions.geo import EARTH_RADIUS_M, haversine_m, line_distance, planar_distance
+from ridematch.functions.geo import EARTH_RADIUS_M, haversine_m, planar_distance
 from ridematch.session import broadcast_limit_rows, reliable_checkpoint
 
 _CELL_CLAMP = 1e15
@@ -49,20 +49,39 @@ def _maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 
-def _edge_cells(ways: DataFrame, size: float) -> DataFrame:
-    """Each edge listed under every cell its bounding box touches."""
-    lons = F.transform("geom", lambda p: p["lon"])
-    lats = F.transform("geom", lambda p: p["lat"])
-    boxed = ways.select(
-        "gid", "source", "geom",
-        cell_index(F.array_min(lons), size).alias("x0"), cell_index(F.array_max(lons), size).alias("x1"),
-        cell_index(F.array_min(lats), size).alias("y0"), cell_index(F.array_max(lats), size).alias("y1"),
+def _segments(ways: DataFrame) -> DataFrame:
+    """One row per straight segment of each edge shape (a one-point shape is a zero-length one)."""
+    n = F.size("geom")
+    idx = F.explode(F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0)))).alias("i")
+    segs = ways.select("gid", "source", "geom", idx)
+    a = F.get(F.col("geom"), F.col("i"))
+    b = F.when(F.size("geom") == 1, a).otherwise(F.get(F.col("geom"), F.col("i") + 1))
+    return segs.select(
+        "gid", "source", a["lon"].alias("ax"), a["lat"].alias("ay"), b["lon"].alias("bx"), b["lat"].alias("by")
+    )
+
+
+def _segment_cells(segments: DataFrame, size: float) -> DataFrame:
+    """Each segment listed under every cell its bounding box touches."""
+    boxed = segments.select(
+        "gid", "source", "ax", "ay", "bx", "by",
+        cell_index(F.least("ax", "bx"), size).alias("x0"), cell_index(F.greatest("ax", "bx"), size).alias("x1"),
+        cell_index(F.least("ay", "by"), size).alias("y0"), cell_index(F.greatest("ay", "by"), size).alias("y1"),
     )
     return boxed.select(
-        "gid", "source", "geom",
-        F.explode(F.sequence("x0", "x1")).alias("cx"),
-        F.col("y0"), F.col("y1"),
-    ).select("gid", "source", "geom", "cx", F.explode(F.sequence("y0", "y1")).alias("cy"))
+        "gid", "source", "ax", "ay", "bx", "by", F.explode(F.sequence("x0", "x1")).alias("cx"), "y0", "y1"
+    ).select("gid", "source", "ax", "ay", "bx", "by", "cx", F.explode(F.sequence("y0", "y1")).alias("cy"))
+
+
+def segment_distance(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:
+    """Planar distance from p to segment a-b (projection clamped to the ends; a point if a = b)."""
+    dx = bx - ax
+    dy = by - ay
+    len2 = dx * dx + dy * dy
+    t = ((px - ax) * dx + (py - ay) * dy) / len2
+    tc = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t))
+    on_segment = planar_distance(px, py, ax + tc * dx, ay + tc * dy)
+    return F.when(len2 == 0, planar_distance(px, py, ax, ay)).otherwise(on_segment)
 
 
 def snap_points(
@@ -79,22 +98,25 @@ def snap_points(
     """
     spark = points.sparkSession
     limit = broadcast_limit_rows(spark)
-    shapes = ways.select("gid", "source", "geom").filter(F.size("geom") >= 1)
-    n_edges = shapes.count()
+    segments = _segments(ways.select("gid", "source", "geom").filter(F.size("geom") >= 1)).persist()
+    # Listing rows at the finest level bound those of every coarser level: the broadcast bound.
+    finest = _segment_cells(segments, first_cell)
+    n_cells = finest.count()
     pending = points.select("lon", "lat").dropna().distinct()
-    results, cached = [], []
+    results, cached = [], [segments]
     size = first_cell
     while True:
         final = size > max_cell
         level_size = math.inf if final else size
-        cells = _maybe_broadcast(_edge_cells(shapes, level_size), n_edges, limit)
+        cells = _maybe_broadcast(_segment_cells(segments, level_size), n_cells, limit)
         base = pending.select(
             "lon", "lat", cell_index(F.col("lon"), level_size).alias("cx0"), cell_index(F.col("lat"), level_size).alias("cy0")
         )
         probes = _expand_offsets(base, ["cx", "cy"], 1)
         # Left join: a point with no edge nearby still yields a row and stays pending.
         cand = probes.join(cells, ["cx", "cy"], "left")
-        cand = cand.select("lon", "lat", "gid", "source", line_distance(F.col("lon"), F.col("lat"), F.col("geom")).alias("d"))
+        d = segment_distance(F.col("lon"), F.col("lat"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
+        cand = cand.select("lon", "lat", "gid", "source", d.alias("d"))
         nearest_first = F.when(F.col("d").isNotNull(), F.struct("d", "gid"))
         best = cand.groupBy("lon", "lat").agg(F.min_by(F.struct("gid", "source", "d"), nearest_first).alias("b"))
         best = best.select("lon", "lat", F.col("b.gid").alias("gid"), F.col("b.source").alias("node"), F.col("b.d").alias("distance"))
