@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridematch.functions.geo import wkt_point
@@ -149,6 +149,52 @@ def driver_state_wkt(state: DataFrame) -> DataFrame:
     )
 
 
+def state_versions(events: DataFrame) -> DataFrame:
+    """Every version of every trip's state, with the interval it holds for.
+
+    The state as of ``t`` folds the events stamped at or before ``t``, so it can only change at
+    a trip's event timestamps. One row per trip and distinct event timestamp after the opening:
+    the state columns, ``valid_from`` (that timestamp) and ``valid_to`` (the trip's next event
+    timestamp, NULL for the last version). The fold runs as running aggregates over each trip's
+    events (a window per trip; a trip's events are bounded by its reporting rate and length).
+    """
+    key = _order_key()
+    status = F.col("status")
+    upto = Window.partitionBy("trip_id").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    opening = F.struct(
+        key.alias("k"), "ts", "start_lon", "start_lat", "end_lon", "end_lat", "cur_lon", "cur_lat", "status"
+    )
+    running = events.select(
+        "trip_id", "ts",
+        F.min_by(opening, F.when(status == "New", key)).over(upto).alias("open"),
+        F.max_by(F.struct(key.alias("k"), "ts", "status"), F.when(status != "New", key)).over(upto).alias("last_status"),
+        F.max_by(F.struct(key.alias("k"), "ts", "cur_lon", "cur_lat"), F.when(_is_move(status), key)).over(upto).alias(
+            "last_move"
+        ),
+    )
+    per_ts = running.groupBy("trip_id", "ts").agg(
+        F.first("open").alias("open"), F.first("last_status").alias("last_status"), F.first("last_move").alias("last_move")
+    )
+    nxt = Window.partitionBy("trip_id").orderBy("ts")
+    per_ts = per_ts.withColumn("valid_to", F.lead("ts").over(nxt))
+    f = per_ts.filter(F.col("open").isNotNull()).select(
+        "trip_id", F.col("ts").alias("valid_from"), "valid_to", "open",
+        _after_opening("last_status").alias("last_status"), _after_opening("last_move").alias("last_move"),
+    )
+    has_status = F.col("last_status").isNotNull()
+    moved = F.col("last_move").isNotNull()
+    return f.select(
+        "trip_id",
+        F.col("open.start_lon").alias("start_lon"), F.col("open.start_lat").alias("start_lat"),
+        F.col("open.end_lon").alias("end_lon"), F.col("open.end_lat").alias("end_lat"),
+        F.when(moved, F.col("last_move.cur_lon")).otherwise(F.col("open.cur_lon")).alias("cur_lon"),
+        F.when(moved, F.col("last_move.cur_lat")).otherwise(F.col("open.cur_lat")).alias("cur_lat"),
+        F.when(has_status, F.col("last_status.status")).otherwise(F.lit("New")).alias("status"),
+        F.when(has_status, F.col("last_status.ts")).otherwise(F.col("open.ts")).alias("updated_ts"),
+        "valid_from", "valid_to",
+    )
+
+
 def active_drivers(state: DataFrame) -> DataFrame:
     """Drivers whose trips are still running (status not exactly ``Closed`` or ``Done``)."""
     return state.filter(~F.col("status").isin(*FINISHED))

@@ -40,6 +40,14 @@ def shortlist(requests: DataFrame, state: DataFrame, k: int | None = 3, metric:
     return nearest_drivers(requests, driver_candidates(state), k=k, metric=metric)
 
 
+def shortlist_as_of(requests: DataFrame, versions: DataFrame, k: int = 3, metric: str = "planar") -> DataFrame:
+    """Per request, the k best drivers as they stood at the request's time (state versions)."""
+    drivers = versions.select(
+        F.col("trip_id").alias("driver_trip_id"), "cur_lon", "cur_lat", "end_lon", "end_lat", "valid_from", "valid_to"
+    )
+    return nearest_drivers(requests, drivers, k=k, metric=metric, as_of=True)
+
+
 def endpoints(requests: DataFrame, state: DataFrame) -> DataFrame:
     """Distinct trip endpoints used in matching: start and end of every driver trip and request."""
     pts = [
@@ -161,9 +169,10 @@ class MatchRun:
     """
 
     def __init__(self, requests: DataFrame, state: DataFrame, ways: DataFrame, k: int | None = 3,
-                 metric: str = "planar", routing: str = "auto"):
+                 metric: str = "planar", routing: str = "auto", versions: DataFrame | None = None):
         self.requests = requests.persist()
         self.state = state.persist()
+        self.versions = versions
         self.ways = ways
         self.k = k
         self.metric = metric
@@ -174,7 +183,11 @@ class MatchRun:
     @property
     def shortlist(self) -> DataFrame:
         if self._short is None:
-            self._short = shortlist(self.requests, self.state, self.k, self.metric).persist()
+            if self.versions is None:
+                short = shortlist(self.requests, self.state, self.k, self.metric)
+            else:
+                short = shortlist_as_of(self.requests, self.versions, self.k, self.metric)
+            self._short = short.persist()
         return self._short
 
     @property

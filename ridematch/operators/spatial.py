@@ -210,24 +210,45 @@ def nearest_drivers(
     k: int | None = 3,
     metric: str = "planar",
     growth: float = 2.0,
-    max_levels: int = 24,
+    max_levels: int = 16,
+    as_of: bool = False,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """The ``k`` best drivers per request by score, ranked 1..k (ties by driver trip id).
 
     ``requests``: trip_id, start_lon, start_lat, end_lon, end_lat.
     ``drivers``: driver_trip_id, cur_lon, cur_lat, end_lon, end_lat (renamed inside).
     Result: trip_id, rank, driver_trip_id, score. ``k=None`` ranks every driver.
+
+    With ``as_of``, requests carry ``ts`` and drivers are state versions with ``valid_from`` and
+    ``valid_to`` (NULL = open-ended): a request only sees the version valid at its time. The
+    join key then also holds a time bucket; each version is listed under the buckets it spans.
     """
     spark = requests.sparkSession
     limit = broadcast_limit_rows(spark)
+    req_time = [F.col("ts")] if as_of else []
     req = requests.select(
         "trip_id", F.col("start_lon").alias("px"), F.col("start_lat").alias("py"),
-        F.col("end_lon").alias("qx"), F.col("end_lat").alias("qy"),
+        F.col("end_lon").alias("qx"), F.col("end_lat").alias("qy"), *req_time,
     ).dropna()
     drv = drivers.select(
         "driver_trip_id", F.col("cur_lon").alias("ax"), F.col("cur_lat").alias("ay"),
         F.col("end_lon").alias("bx"), F.col("end_lat").alias("by"),
-    ).dropna().persist()
+    ).dropna()
+    if as_of:
+        last = requests.agg(F.max("ts")).first()[0]
+        if last is None:
+            return _empty_shortlist(spark)
+        bucket = _time_bucket(bucket_seconds)
+        ends = F.coalesce(F.col("valid_to"), F.lit(last).cast("timestamp"))
+        versions = drivers.select(
+            "driver_trip_id", F.col("cur_lon").alias("ax"), F.col("cur_lat").alias("ay"),
+            F.col("end_lon").alias("bx"), F.col("end_lat").alias("by"), "valid_from", "valid_to",
+            bucket("valid_from").alias("b0"), bucket(ends).alias("b1"),
+        ).dropna(subset=["ax", "ay", "bx", "by"]).filter(F.col("valid_from") <= F.lit(last).cast("timestamp"))
+        drv = versions.select("*", F.explode(F.sequence("b0", "b1")).alias("tb")).drop("b0", "b1")
+        req = req.withColumn("tb", bucket("ts"))
+    drv = drv.persist()
 
     stats = drv.agg(F.count("*").alias("n"), F.max(F.greatest(F.abs("ay"), F.abs("by"))).alias("lat")).first()
     n_drivers = stats["n"] or 0
@@ -244,14 +265,21 @@ def nearest_drivers(
     m = _Metric(metric, max_lat, lon_span)
 
     def score_col() -> Column:
-        return m.distance(F.col("ax"), F.col("ay"), F.col("px"), F.col("py")) + m.distance(
+        s = m.distance(F.col("ax"), F.col("ay"), F.col("px"), F.col("py")) + m.distance(
             F.col("bx"), F.col("by"), F.col("qx"), F.col("qy")
         )
+        if not as_of:
+            return s
+        valid = (F.col("valid_from") <= F.col("ts")) & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
+        return F.when(valid, s)
 
     def score(df: DataFrame) -> DataFrame:
-        return df.select("trip_id", "driver_trip_id", score_col().alias("score"))
+        return df.select("trip_id", "driver_trip_id", score_col().alias("score")).filter(F.col("score").isNotNull())
 
     ranked = Window.partitionBy("trip_id").orderBy("score", "driver_trip_id")
+    extra = ["valid_from", "valid_to", "tb"] if as_of else []
+    req_extra = ["ts", "tb"] if as_of else []
+    join_keys = ["ka", "kb", "kc", "kd"] + (["tb"] if as_of else [])
     results, cached = [], [drv]
     pending = req
     s = _initial_scale(drv, k or n_drivers, m)
@@ -261,33 +289,34 @@ def nearest_drivers(
         final = level == levels
         gx, gy = m.cell_sizes(math.inf if final else s)
         keyed_drivers = drv.select(
-            "driver_trip_id", "ax", "ay", "bx", "by",
+            "driver_trip_id", "ax", "ay", "bx", "by", *extra,
             cell_index(F.col("ax"), gx).alias("ka"), cell_index(F.col("ay"), gy).alias("kb"),
             cell_index(F.col("bx"), gx).alias("kc"), cell_index(F.col("by"), gy).alias("kd"),
         )
         base = pending.select(
-            "trip_id", "px", "py", "qx", "qy",
+            "trip_id", "px", "py", "qx", "qy", *req_extra,
             cell_index(F.col("px"), gx).alias("ka0"), cell_index(F.col("py"), gy).alias("kb0"),
             cell_index(F.col("qx"), gx).alias("kc0"), cell_index(F.col("qy"), gy).alias("kd0"),
         )
         probes = _expand_offsets(base, ["ka", "kb", "kc", "kd"], 0 if final else 1)
         keyed = _maybe_broadcast(keyed_drivers, n_drivers, limit)
         if final:
-            cand = score(probes.join(keyed, ["ka", "kb", "kc", "kd"]))
+            cand = score(probes.join(keyed, join_keys))
             top = cand.withColumn("rank", F.row_number().over(ranked))
             results.append(top if k is None else top.filter(F.col("rank") <= k))
             break
         # Left join: a request without any nearby driver still yields a row and stays pending.
-        cand = probes.join(keyed, ["ka", "kb", "kc", "kd"], "left")
-        cand = cand.select("trip_id", "px", "py", "qx", "qy", "driver_trip_id", score_col().alias("score"))
+        cand = probes.join(keyed, join_keys, "left")
+        cand = cand.select("trip_id", "px", "py", "qx", "qy", *req_extra, "driver_trip_id", score_col().alias("score"))
         # Settled: k candidates score below s, and no driver outside the searched cells can.
         below = F.count(F.when(F.col("score") < F.lit(s), 1)).over(Window.partitionBy("trip_id"))
         order = Window.partitionBy("trip_id").orderBy(F.col("score").asc_nulls_last(), "driver_trip_id")
         top = cand.withColumn("rank", F.row_number().over(order)).withColumn("settled", below >= k)
-        top = top.filter(F.col("rank") <= k).persist()
-        cached.append(top)
+        # A checkpoint, not a cache: the next level's plan then starts from a scan, not from
+        # the nested plans of every earlier level.
+        top = reliable_checkpoint(top.filter(F.col("rank") <= k))
         results.append(top.filter("settled").select("trip_id", "driver_trip_id", "score", "rank"))
-        pending = top.filter(~F.col("settled") & (F.col("rank") == 1)).select("trip_id", "px", "py", "qx", "qy")
+        pending = top.filter(~F.col("settled") & (F.col("rank") == 1)).select("trip_id", "px", "py", "qx", "qy", *req_extra)
         if pending.isEmpty():
             break
         s *= growth
@@ -295,6 +324,14 @@ def nearest_drivers(
     return _materialise(results, cached)
 
 
+def _time_bucket(seconds: int):
+    def bucket(ts) -> Column:
+        col = F.col(ts) if isinstance(ts, str) else ts
+        return F.floor(F.unix_micros(col) / F.lit(seconds * 1_000_000)).cast("long")
+
+    return bucket
+
+
 def _expand_offsets(base: DataFrame, keys: list[str], reach: int) -> DataFrame:
     """One row per neighbouring cell: every key ``x`` becomes ``x0 + d`` for d in -reach..reach."""
     df = base

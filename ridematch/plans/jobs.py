@@ -95,6 +95,16 @@ def match_run(spark: SparkSession, data_dir: str, k: int | None = 3, metric: str
     return matching.MatchRun(ride_requests(spark, data_dir), state, _read(spark, data_dir, "ways"), k=k, metric=metric)
 
 
+def match_rides_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches where each request sees the driver state as of its own timestamp."""
+    events = driver_events(spark, data_dir).persist()
+    run = matching.MatchRun(
+        ride_requests(spark, data_dir), driver_state.rebuild_driver_state(events), _read(spark, data_dir, "ways"),
+        versions=driver_state.state_versions(events),
+    )
+    return run.matches
+
+
 def shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_run(spark, data_dir).shortlist
 
