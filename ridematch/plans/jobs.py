@@ -280,6 +280,12 @@ def prepare_road_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.drop("geom")
 
 
+def road_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routable edge table built from the map extracts: unique edge id, costs and shape."""
+    edges = maps.road_edges(clip_map_ways(spark, data_dir), clip_map_nodes(spark, data_dir), _read(spark, data_dir, "road_speeds"))
+    return maps.road_table(edges)
+
+
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road travel time between every ordered pair of zone centres."""
     zones = _read(spark, data_dir, "taxi_zones").filter(F.col("center_lon").isNotNull() & F.col("center_lat").isNotNull())
