@@ -121,6 +121,13 @@ def directed_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.directed_arcs(_read(spark, data_dir, "ways"))
 
 
+def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strongly connected components of the road graph: islands and one-way traps."""
+    ways = _read(spark, data_dir, "ways")
+    vertices = ways.select(F.col("source").alias("vertex")).unionByName(ways.select(F.col("target").alias("vertex")))
+    return routing.strongly_connected_components(routing.directed_arcs(ways), vertices)
+
+
 def leg_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_run(spark, data_dir).leg_costs
 
