@@ -116,26 +116,50 @@ def _adjacency(bc) -> tuple:
     return cached
 
 
-def dijkstra(adj: list, source: int, targets: set[int]) -> tuple[dict, dict]:
-    """Least costs from ``source`` until every target is settled; returns (dist, predecessor arc)."""
-    dist = {source: 0.0}
+def dijkstra(adj: list, source: int, targets: set[int], scratch: dict | None = None) -> tuple[dict, dict]:
+    """Least costs from ``source`` until every target is settled; returns (dist, predecessor arc).
+
+    ``scratch`` (per worker) holds distance and settled arrays sized to the graph; only the
+    entries a search touches are reset afterwards, so a short search stays cheap.
+    """
+    n = len(adj)
+    if scratch is None:
+        scratch = {}
+    if len(scratch.get("dist", ())) != n:
+        scratch["dist"] = [math.inf] * n
+        scratch["done"] = bytearray(n)
+    dist = scratch["dist"]
+    done = scratch["done"]
+    touched = [source]
     prev: dict[int, int] = {}
-    done: set[int] = set()
     remaining = set(targets)
+    dist[source] = 0.0
     heap = [(0.0, source)]
-    while heap and remaining:
-        d, u = heapq.heappop(heap)
-        if u in done:
-            continue
-        done.add(u)
-        remaining.discard(u)
-        for v, c, arc in adj[u]:
-            nd = d + c
-            if nd < dist.get(v, math.inf):
-                dist[v] = nd
-                prev[v] = arc
-                heapq.heappush(heap, (nd, v))
-    return {t: dist[t] for t in targets if t in done}, prev
+    pop, push = heapq.heappop, heapq.heappush
+    try:
+        while heap and remaining:
+            d, u = pop(heap)
+            if done[u]:
+                continue
+            done[u] = 1
+            remaining.discard(u)
+            for v, c, arc in adj[u]:
+                nd = d + c
+                if nd < dist[v]:
+                    if dist[v] == math.inf:
+                        touched.append(v)
+                    dist[v] = nd
+                    prev[v] = arc
+                    push(heap, (nd, v))
+        settled = {t: dist[t] for t in targets if done[t]}
+    finally:
+        for v in touched:
+            dist[v] = math.inf
+            done[v] = 0
+    return settled, prev
+
+
+_SCRATCH: dict = {}
 
 
 def _search_group(bc, with_paths: bool):
@@ -148,7 +172,7 @@ def _search_group(bc, with_paths: bool):
         if s is None:
             settled, prev = {}, {}
         else:
-            settled, prev = dijkstra(adj, s, targets)
+            settled, prev = dijkstra(adj, s, targets, _SCRATCH)
         costs, paths = [], []
         for d in dst_ids:
             t = index.get(d)

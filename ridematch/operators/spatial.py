@@ -21,6 +21,7 @@ shuffles on the cell key and adaptive execution splits hot cells (a stadium, an
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,7 @@ from ridematch.functions.geo import EARTH_RADIUS_M, haversine_m, planar_distance
 from ridematch.session import broadcast_limit_rows, reliable_checkpoint
 
 _CELL_CLAMP = 1e15
+_LOG = logging.getLogger(__name__)
 
 
 def cell_index(x: Column, size: float) -> Column:
@@ -128,6 +130,7 @@ def snap_points(
         cached.append(best)
         results.append(best.filter("settled").drop("settled"))
         pending = best.filter(~F.col("settled")).select("lon", "lat")
+        _LOG.info("snap level with cell %s done", size)
         if pending.isEmpty():
             break
         size *= growth
@@ -209,8 +212,8 @@ def nearest_drivers(
     drivers: DataFrame,
     k: int | None = 3,
     metric: str = "planar",
-    growth: float = 2.0,
-    max_levels: int = 16,
+    growth: float = 4.0,
+    max_levels: int = 12,
     as_of: bool = False,
     bucket_seconds: int = 3600,
 ) -> DataFrame:
@@ -317,6 +320,7 @@ def nearest_drivers(
         top = reliable_checkpoint(top.filter(F.col("rank") <= k))
         results.append(top.filter("settled").select("trip_id", "driver_trip_id", "score", "rank"))
         pending = top.filter(~F.col("settled") & (F.col("rank") == 1)).select("trip_id", "px", "py", "qx", "qy", *req_extra)
+        _LOG.info("shortlist level %d with cell %s done", level, s)
         if pending.isEmpty():
             break
         s *= growth
