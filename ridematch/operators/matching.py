@@ -261,3 +261,118 @@ def match_feed(matches: DataFrame, n: int = 100) -> DataFrame:
 def lookup_by_id_and_date(matches: DataFrame, trip_id: str, date: str) -> DataFrame:
     """Match records of one ride trip id whose request time falls on one UTC calendar date."""
     return matches.filter((F.col("trip_id") == F.lit(trip_id)) & (F.to_date("ts") == F.lit(date).cast("date")))
+
+
+# --- DuckDB statements of the same results, for testing against an independent engine -----
+
+
+def matching_inputs_sql(requests_sql: str, state_sql: str, k: int = 3) -> str:
+    """Named inputs up to the detours: requests, state, shortlist, snapped legs, road costs."""
+    from ridematch.operators.routing import DIRECTED_ARCS_SQL
+    from ridematch.operators.spatial import shortlist_sql, snap_sql
+
+    return f"""
+requests AS ({requests_sql}),
+state AS ({state_sql}),
+short AS ({shortlist_sql("SELECT * FROM requests", "SELECT * FROM state", k)}),
+cand AS (
+  SELECT s.trip_id, s.rank, s.driver_trip_id,
+    d.start_lon AS ds_lon, d.start_lat AS ds_lat, d.end_lon AS de_lon, d.end_lat AS de_lat,
+    r.start_lon AS rs_lon, r.start_lat AS rs_lat, r.end_lon AS re_lon, r.end_lat AS re_lat
+  FROM short s JOIN requests r USING (trip_id) JOIN state d ON d.trip_id = s.driver_trip_id
+),
+pts AS (
+  SELECT DISTINCT lon, lat FROM (
+    SELECT ds_lon AS lon, ds_lat AS lat FROM cand UNION ALL SELECT de_lon, de_lat FROM cand
+    UNION ALL SELECT rs_lon, rs_lat FROM cand UNION ALL SELECT re_lon, re_lat FROM cand
+  )
+),
+snapped AS ({snap_sql("SELECT * FROM pts")}),
+nodes AS (
+  SELECT c.trip_id, c.rank, c.driver_trip_id, s1.node AS ds, s2.node AS de, s3.node AS rs, s4.node AS re
+  FROM cand c
+  JOIN snapped s1 ON s1.lon = c.ds_lon AND s1.lat = c.ds_lat
+  JOIN snapped s2 ON s2.lon = c.de_lon AND s2.lat = c.de_lat
+  JOIN snapped s3 ON s3.lon = c.rs_lon AND s3.lat = c.rs_lat
+  JOIN snapped s4 ON s4.lon = c.re_lon AND s4.lat = c.re_lat
+),
+legs AS (
+  SELECT ds AS src, de AS dst FROM nodes UNION SELECT ds, rs FROM nodes
+  UNION SELECT rs, re FROM nodes UNION SELECT re, de FROM nodes
+),
+arcs AS ({DIRECTED_ARCS_SQL}),
+sources AS (SELECT DISTINCT src FROM legs),
+dist(src, node, d) USING KEY (src, node) AS (
+  SELECT src, src, 0.0::DOUBLE FROM sources
+  UNION
+  SELECT n.src, n.node, n.d FROM (
+    SELECT w.src, a.dst AS node, min(w.d + a.cost) AS d
+    FROM dist w JOIN arcs a ON a.src = w.node
+    GROUP BY w.src, a.dst
+  ) n LEFT JOIN recurring.dist r ON r.src = n.src AND r.node = n.node
+  WHERE r.d IS NULL OR n.d < r.d
+),
+cost AS (
+  SELECT l.src, l.dst, CASE WHEN l.src = l.dst THEN 0.0 ELSE dist.d END AS c
+  FROM legs l LEFT JOIN dist ON dist.src = l.src AND dist.node = l.dst
+),
+leg_costs AS (
+  SELECT n.trip_id, n.rank::INTEGER AS rank, n.driver_trip_id, n.ds, n.de, n.rs, n.re,
+    f.c AS c_ds_de, a.c AS c_ds_rs, b.c AS c_rs_re, e.c AS c_re_de
+  FROM nodes n
+  JOIN cost f ON f.src = n.ds AND f.dst = n.de
+  JOIN cost a ON a.src = n.ds AND a.dst = n.rs
+  JOIN cost b ON b.src = n.rs AND b.dst = n.re
+  JOIN cost e ON e.src = n.re AND e.dst = n.de
+),
+detours AS (
+  SELECT trip_id, rank, driver_trip_id, c_ds_rs + c_rs_re + c_re_de - c_ds_de AS detour_s FROM leg_costs
+),
+matches AS (
+  SELECT w.trip_id, w.driver_trip_id, 'Matched' AS status, w.detour_s,
+    d.start_lon AS driver_start_lon, d.start_lat AS driver_start_lat,
+    d.end_lon AS driver_end_lon, d.end_lat AS driver_end_lat,
+    r.start_lon AS rider_start_lon, r.start_lat AS rider_start_lat,
+    r.end_lon AS rider_end_lon, r.end_lat AS rider_end_lat, r.ts
+  FROM (
+    SELECT * FROM detours WHERE detour_s IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY detour_s, rank) = 1
+  ) w JOIN requests r USING (trip_id) JOIN state d ON d.trip_id = w.driver_trip_id
+),
+unmatched AS (
+  SELECT r.trip_id, r.ts,
+    CASE WHEN r.trip_id IN (SELECT trip_id FROM short) THEN 'no_route' ELSE 'no_drivers' END AS reason
+  FROM requests r WHERE r.trip_id NOT IN (SELECT trip_id FROM matches)
+)
+"""
+
+
+def matching_sql(requests_sql: str, state_sql: str, select: str, k: int = 3) -> str:
+    """``select`` over the named matching inputs (requests, state, short, leg_costs, detours,
+    matches, unmatched)."""
+    return f"WITH RECURSIVE {matching_inputs_sql(requests_sql, state_sql, k)} {select}"
+
+
+LEG_COSTS_SELECT = "SELECT * FROM leg_costs"
+DETOURS_SELECT = "SELECT * FROM detours"
+MATCHES_SELECT = "SELECT * FROM matches"
+UNMATCHED_SELECT = "SELECT * FROM unmatched"
+DRIVER_LOAD_SELECT = """
+SELECT driver_trip_id, count(*) AS riders, sum(detour_s) AS total_detour_s, min(ts) AS first_ts, max(ts) AS last_ts
+FROM matches GROUP BY driver_trip_id
+"""
+HOURLY_SUMMARY_SELECT = """
+SELECT date_trunc('hour', r.ts) AS hour, count(*) AS requests, count(m.detour_s) AS matched,
+  count(*) FILTER (WHERE u.reason = 'no_drivers') AS no_drivers,
+  count(*) FILTER (WHERE u.reason = 'no_route') AS no_route,
+  coalesce(sum(m.detour_s), 0.0) AS total_detour_s,
+  CASE WHEN count(m.detour_s) > 0 THEN coalesce(sum(m.detour_s), 0.0) / count(m.detour_s) END AS mean_detour_s
+FROM requests r LEFT JOIN matches m USING (trip_id) LEFT JOIN unmatched u USING (trip_id)
+GROUP BY 1
+"""
+MATCH_FEED_SELECT = """
+SELECT trip_id, driver_start_lon AS driver_start_long, driver_start_lat, driver_end_lon AS driver_end_long,
+  driver_end_lat, rider_start_lon AS rider_start_long, rider_start_lat, rider_end_lon AS rider_end_long,
+  rider_end_lat
+FROM matches ORDER BY trip_id DESC LIMIT 100
+"""

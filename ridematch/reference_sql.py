@@ -7,11 +7,17 @@ against an independent engine. The statements live beside the operators they des
 
 from __future__ import annotations
 
-from ridematch.operators import dimensions, driver_state, maps, messages, routing, spatial, trips
+from ridematch.operators import dimensions, driver_state, maps, matching, messages, routing, spatial, trips
 
 _EVENTS = messages.DECODED_DRIVER_EVENTS_SQL
 _STATE = driver_state.driver_state_sql(_EVENTS)
 _REQUESTS = messages.DECODED_REQUESTS_SQL
+_ACTIVE = f"SELECT * FROM ({_STATE}) WHERE status NOT IN ('Closed', 'Done')"
+
+
+def _matching(select: str, state: str = _STATE) -> str:
+    return matching.matching_sql(_REQUESTS, state, select)
+
 
 ORACLES: dict[str, str] = {
     "decode_driver_events": _EVENTS,
@@ -28,6 +34,14 @@ ORACLES: dict[str, str] = {
     "directed_arcs": routing.DIRECTED_ARCS_SQL,
     "shortlist": spatial.shortlist_sql(_REQUESTS, _STATE),
     "snap_to_road": spatial.snap_sql(spatial.TRIP_ENDPOINTS_SQL, f"state AS ({_STATE}), requests AS ({_REQUESTS}),"),
+    "leg_costs": _matching(matching.LEG_COSTS_SELECT),
+    "detours": _matching(matching.DETOURS_SELECT),
+    "match_rides": _matching(matching.MATCHES_SELECT),
+    "match_rides_active_only": _matching(matching.MATCHES_SELECT, _ACTIVE),
+    "unmatched_requests": _matching(matching.UNMATCHED_SELECT),
+    "driver_load": _matching(matching.DRIVER_LOAD_SELECT),
+    "hourly_match_summary": _matching(matching.HOURLY_SUMMARY_SELECT),
+    "match_feed": _matching(matching.MATCH_FEED_SELECT),
     "clean_trip_files": trips.CLEAN_TRIPS_SQL,
     "trip_rejects": trips.TRIP_REJECTS_SQL,
     "trip_quality_report": trips.TRIP_QUALITY_REPORT_SQL,

@@ -39,7 +39,7 @@ CASES = {
 
 
 def test_every_statement_has_a_case():
-    assert set(ORACLES) == set(CASES)
+    assert set(ORACLES) == set(CASES) | set(MATCHING_CASES)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -48,3 +48,22 @@ def test_job_matches_reference_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     job, key = CASES[name]
     assert_same_rows(job(spark, data_dir), ORACLES[name], data_dir, key)
+
+
+MATCHING_CASES = {
+    "leg_costs": (jobs.leg_costs, ["trip_id", "rank"]),
+    "detours": (jobs.detours, ["trip_id", "rank"]),
+    "match_rides": (jobs.match_rides, ["trip_id"]),
+    "match_rides_active_only": (jobs.match_rides_active_only, ["trip_id"]),
+    "unmatched_requests": (jobs.unmatched_requests, ["trip_id"]),
+    "driver_load": (jobs.driver_load, ["driver_trip_id"]),
+    "hourly_match_summary": (jobs.hourly_match_summary, ["hour"]),
+    "match_feed": (jobs.match_feed, ["trip_id"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MATCHING_CASES))
+def test_matching_job_matches_reference_sql(spark, data_root, name):
+    data_dir = os.path.join(data_root, "sf0.001")
+    job, key = MATCHING_CASES[name]
+    assert_same_rows(job(spark, data_dir), ORACLES[name], data_dir, key)
