@@ -252,3 +252,43 @@ def close_trips_sql(events_sql: str) -> str:
     return f"""
 SELECT trip_id, status, updated_ts AS closed_ts FROM ({state}) WHERE status IN ('Closed', 'Done')
 """
+
+
+def track_positions_sql(events_sql: str) -> str:
+    return f"""
+WITH ev AS ({events_sql}),
+opens AS (
+  SELECT * FROM ev WHERE status = 'New'
+  QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY ts, "partition", "offset") = 1
+),
+moves AS (
+  SELECT e.trip_id, e.cur_lon, e.cur_lat, e.ts FROM ev e JOIN opens o USING (trip_id)
+  WHERE {_after("e", "o")} AND e.status <> 'New' AND e.status <> 'Done'
+  QUALIFY row_number() OVER (PARTITION BY e.trip_id ORDER BY e.ts DESC, e."partition" DESC, e."offset" DESC) = 1
+)
+SELECT o.trip_id,
+  CASE WHEN m.trip_id IS NULL THEN o.cur_lon ELSE m.cur_lon END AS cur_lon,
+  CASE WHEN m.trip_id IS NULL THEN o.cur_lat ELSE m.cur_lat END AS cur_lat,
+  CASE WHEN m.trip_id IS NULL THEN o.ts ELSE m.ts END AS moved_ts,
+  m.trip_id IS NOT NULL AS moved
+FROM opens o LEFT JOIN moves m USING (trip_id)
+"""
+
+
+def trajectories_sql(events_sql: str) -> str:
+    return f"""
+WITH ev AS ({events_sql}),
+opens AS (
+  SELECT * FROM ev WHERE status = 'New'
+  QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY ts, "partition", "offset") = 1
+),
+pts AS (
+  SELECT o.trip_id, o.ts, o."partition", o."offset", o.cur_lon, o.cur_lat FROM opens o
+  UNION ALL
+  SELECT e.trip_id, e.ts, e."partition", e."offset", e.cur_lon, e.cur_lat FROM ev e JOIN opens o USING (trip_id)
+  WHERE {_after("e", "o")} AND e.status <> 'New' AND e.status <> 'Done'
+)
+SELECT trip_id, count(*)::INTEGER AS n_points,
+  list({{'ts': ts, 'lon': cur_lon, 'lat': cur_lat}} ORDER BY ts, "partition", "offset") AS points
+FROM pts GROUP BY trip_id
+"""

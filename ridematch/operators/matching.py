@@ -376,3 +376,8 @@ SELECT trip_id, driver_start_lon AS driver_start_long, driver_start_lat, driver_
   rider_end_lat
 FROM matches ORDER BY trip_id DESC LIMIT 100
 """
+LOOKUP_NEWEST_SELECT = """
+SELECT m.* FROM matches m
+WHERE m.trip_id = (SELECT max(trip_id) FROM matches)
+  AND CAST(m.ts AS DATE) = (SELECT CAST(ts AS DATE) FROM matches WHERE trip_id = (SELECT max(trip_id) FROM matches))
+"""

@@ -225,29 +225,34 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.trip_quality_report(lines, zones)
 
 
-def assign_trip_ids(spark: SparkSession, data_dir: str, role: str = "drive", contains: str | None = None) -> DataFrame:
+def _trips_with_ids(spark: SparkSession, data_dir: str, role: str = "drive", contains: str | None = None) -> DataFrame:
     lines, cab_types, zones = _trip_inputs(spark, data_dir, contains)
     clean = trips.clean_trips_with_pickup(lines, cab_types, zones)
     return trips.assign_trip_ids(clean, role)
 
 
+def assign_trip_ids(spark: SparkSession, data_dir: str, role: str = "drive", contains: str | None = None) -> DataFrame:
+    """Reproducible role:clock:number ids for the clean trips."""
+    return _trips_with_ids(spark, data_dir, role, contains).select("file_path", "line_no", "pickup_ts", "trip_id")
+
+
 def densify_trips(spark: SparkSession, data_dir: str, parts: int = 100) -> DataFrame:
     return trips.densify_trips(clean_trip_files(spark, data_dir), parts)
 
 
 def trips_to_events(spark: SparkSession, data_dir: str, role: str = "drive") -> DataFrame:
-    return trips.trips_to_events(assign_trip_ids(spark, data_dir, role), role)
+    return trips.trips_to_events(_trips_with_ids(spark, data_dir, role), role)
 
 
 def publish_driver_events(spark: SparkSession, data_dir: str, contains: str = "/yellow/") -> DataFrame:
     """Keyed 8-field driver messages of every driver trip; ``seq`` is the send order per trip."""
-    events = trips.trips_to_events(assign_trip_ids(spark, data_dir, "drive", contains), "drive")
+    events = trips.trips_to_events(_trips_with_ids(spark, data_dir, "drive", contains), "drive")
     return events.select(F.col("trip_id").alias("key"), "seq", messages.driver_message_value().alias("value"))
 
 
 def publish_ride_requests(spark: SparkSession, data_dir: str, contains: str = "/green/") -> DataFrame:
     """One keyed 6-field request message per rider trip."""
-    ids = assign_trip_ids(spark, data_dir, "ride", contains)
+    ids = _trips_with_ids(spark, data_dir, "ride", contains)
     return messages.encode_requests(ids)
 
 

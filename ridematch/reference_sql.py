@@ -26,6 +26,8 @@ ORACLES: dict[str, str] = {
     "late_arrivals": messages.LATE_ARRIVALS_SQL,
     "open_trips": driver_state.open_trips_sql(_EVENTS),
     "close_trips": driver_state.close_trips_sql(_EVENTS),
+    "track_positions": driver_state.track_positions_sql(_EVENTS),
+    "driver_trajectories": driver_state.trajectories_sql(_EVENTS),
     "rebuild_driver_state": _STATE,
     "driver_state_as_of": driver_state.driver_state_sql(
         f"SELECT * FROM ({_EVENTS}) WHERE ts <= TIMESTAMPTZ '2026-05-04 18:00:00+00'"
@@ -42,10 +44,13 @@ ORACLES: dict[str, str] = {
     "driver_load": _matching(matching.DRIVER_LOAD_SELECT),
     "hourly_match_summary": _matching(matching.HOURLY_SUMMARY_SELECT),
     "match_feed": _matching(matching.MATCH_FEED_SELECT),
+    "lookup_by_id_and_date": _matching(matching.LOOKUP_NEWEST_SELECT),
     "clean_trip_files": trips.CLEAN_TRIPS_SQL,
     "trip_rejects": trips.TRIP_REJECTS_SQL,
     "trip_quality_report": trips.TRIP_QUALITY_REPORT_SQL,
     "densify_trips": trips.DENSIFIED_TRIPS_SQL,
+    "assign_trip_ids": trips.trip_ids_sql(),
+    "trips_to_events": trips.trip_events_sql(),
     "rename_areas": dimensions.RENAMED_ZONES_SQL,
     "merge_extract_nodes": maps.MERGED_NODES_SQL,
     "merge_extract_ways": maps.MERGED_WAYS_SQL,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -32,7 +33,17 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _naive_utc(x):
+    """Datetimes as naive UTC, so zone-aware and naive stamps of the same instant compare equal."""
+    ts = pd.Timestamp(x)
+    if ts.tzinfo is not None:
+        ts = ts.tz_convert("UTC").tz_localize(None)
+    return ts
+
+
 def _same(a, b) -> bool:
+    if isinstance(a, (pd.Timestamp, dt.datetime)) and isinstance(b, (pd.Timestamp, dt.datetime)):
+        return _naive_utc(a) == _naive_utc(b)
     if a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT:
         return b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT or pd.isna(b)
     if isinstance(a, float) or isinstance(b, float):

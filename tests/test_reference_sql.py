@@ -18,6 +18,8 @@ CASES = {
     "late_arrivals": (jobs.late_arrivals, ["topic", "partition", "offset"]),
     "open_trips": (jobs.open_trips, ["trip_id"]),
     "close_trips": (jobs.close_trips, ["trip_id"]),
+    "track_positions": (jobs.track_positions, ["trip_id"]),
+    "driver_trajectories": (jobs.driver_trajectories, ["trip_id"]),
     "rebuild_driver_state": (jobs.rebuild_driver_state, ["trip_id"]),
     "driver_state_as_of": (jobs.driver_state_as_of, ["trip_id"]),
     "driver_state_stream": (streams.driver_state_stream, ["trip_id"]),
@@ -28,6 +30,8 @@ CASES = {
     "trip_rejects": (jobs.trip_rejects, ["file_path", "line_no"]),
     "trip_quality_report": (jobs.trip_quality_report, ["file_path"]),
     "densify_trips": (jobs.densify_trips, ["file_path", "line_no", "i"]),
+    "assign_trip_ids": (jobs.assign_trip_ids, ["file_path", "line_no"]),
+    "trips_to_events": (jobs.trips_to_events, ["trip_id", "seq"]),
     "rename_areas": (jobs.rename_areas, ["zone_id"]),
     "merge_extract_nodes": (jobs.merge_extract_nodes, ["id"]),
     "merge_extract_ways": (jobs.merge_extract_ways, ["id"]),
@@ -59,6 +63,7 @@ MATCHING_CASES = {
     "driver_load": (jobs.driver_load, ["driver_trip_id"]),
     "hourly_match_summary": (jobs.hourly_match_summary, ["hour"]),
     "match_feed": (jobs.match_feed, ["trip_id"]),
+    "lookup_by_id_and_date": (jobs.lookup_by_id_and_date, ["trip_id"]),
 }
 
 
