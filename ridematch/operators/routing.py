@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -68,6 +69,8 @@ class RoadGraph:
     """
 
     def __init__(self, vertex_ids: np.ndarray, indptr: np.ndarray, nbr: np.ndarray, cost: np.ndarray, gid: np.ndarray):
+        # Identifies this graph in per-worker caches, whatever object carries it there.
+        self.token = uuid.uuid4().hex
         self.vertex_ids = vertex_ids
         self.indptr = indptr
         self.nbr = nbr
@@ -98,10 +101,10 @@ _ADJACENCY_CACHE: dict[int, tuple] = {}
 
 
 def _adjacency(bc) -> tuple:
-    key = bc.id if hasattr(bc, "id") else id(bc)
+    g: RoadGraph = bc.value
+    key = g.token
     cached = _ADJACENCY_CACHE.get(key)
     if cached is None:
-        g: RoadGraph = bc.value
         ptr = g.indptr.tolist()
         nbr = g.nbr.tolist()
         cost = g.cost.tolist()
