@@ -460,3 +460,22 @@ def _backward(spark: SparkSession, bc, live, paint, tasks: int) -> np.ndarray:
 
     pdf = frame.repartition(max(len(chunks), 1)).mapInPandas(sweep, "v long, r long").toPandas()
     return pdf[["v", "r"]].to_numpy(dtype=np.int64).reshape(-1, 2)
+
+
+def least_costs_sql(sources_sql: str) -> str:
+    """Named input ``dist(src, node, d)``: least costs from every source (recursive relaxation).
+
+    Needs the named input ``arcs`` (see DIRECTED_ARCS_SQL) and a WITH RECURSIVE clause.
+    """
+    return f"""
+sources AS ({sources_sql}),
+dist(src, node, d) USING KEY (src, node) AS (
+  SELECT src, src, 0.0::DOUBLE FROM sources
+  UNION
+  SELECT n.src, n.node, n.d FROM (
+    SELECT w.src, a.dst AS node, min(w.d + a.cost) AS d
+    FROM dist w JOIN arcs a ON a.src = w.node
+    GROUP BY w.src, a.dst
+  ) n LEFT JOIN recurring.dist r ON r.src = n.src AND r.node = n.node
+  WHERE r.d IS NULL OR n.d < r.d
+)"""

@@ -315,6 +315,24 @@ def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.join(frm, "src").join(to, "dst").select("from_zone", "to_zone", F.col("cost").alias("cost_s"))
 
 
+# DuckDB statement of the zone cost matrix, for testing against an independent engine.
+ZONE_TRAVEL_TIMES_SQL = f"""
+WITH RECURSIVE
+zones AS (
+  SELECT zone_id, center_lon AS lon, center_lat AS lat FROM taxi_zones
+  WHERE center_lon IS NOT NULL AND center_lat IS NOT NULL
+),
+pts AS (SELECT DISTINCT lon, lat FROM zones),
+snapped AS ({spatial.snap_sql("SELECT * FROM pts")}),
+zn AS (SELECT z.zone_id, s.node FROM zones z JOIN snapped s ON s.lon = z.lon AND s.lat = z.lat),
+arcs AS ({routing.DIRECTED_ARCS_SQL}),
+{routing.least_costs_sql("SELECT DISTINCT node AS src FROM zn")}
+SELECT a.zone_id AS from_zone, b.zone_id AS to_zone,
+  CASE WHEN a.node = b.node THEN 0.0 ELSE dist.d END AS cost_s
+FROM zn a CROSS JOIN zn b LEFT JOIN dist ON dist.src = a.node AND dist.node = b.node
+"""
+
+
 def trip_road_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean historical trip snapped to the road graph with its least road travel time."""
     clean = clean_trip_files(spark, data_dir).select("file_path", "line_no", "start_lon", "start_lat", "end_lon", "end_lat")

@@ -8,6 +8,7 @@ against an independent engine. The statements live beside the operators they des
 from __future__ import annotations
 
 from ridematch.operators import dimensions, driver_state, maps, matching, messages, routing, spatial, trips
+from ridematch.plans.jobs import ZONE_TRAVEL_TIMES_SQL
 
 _EVENTS = messages.DECODED_DRIVER_EVENTS_SQL
 _STATE = driver_state.driver_state_sql(_EVENTS)
@@ -45,6 +46,7 @@ ORACLES: dict[str, str] = {
     "hourly_match_summary": _matching(matching.HOURLY_SUMMARY_SELECT),
     "match_feed": _matching(matching.MATCH_FEED_SELECT),
     "lookup_by_id_and_date": _matching(matching.LOOKUP_NEWEST_SELECT),
+    "zone_travel_times": ZONE_TRAVEL_TIMES_SQL,
     "clean_trip_files": trips.CLEAN_TRIPS_SQL,
     "trip_rejects": trips.TRIP_REJECTS_SQL,
     "trip_quality_report": trips.TRIP_QUALITY_REPORT_SQL,

@@ -14,6 +14,7 @@ def _line(coords=("-73.9", "40.7", "-73.8", "40.8"), zones=("148", "230"), extra
     return ",".join(fields)
 
 
+# Made-up trip lines for the test, each with one deliberate fault (or none).
 LINES = {
     1: ("header,line", "header"),
     2: ("   ", "blank"),

@@ -39,6 +39,7 @@ CASES = {
     "clip_map_ways": (jobs.clip_map_ways, ["id"]),
     "split_map_tiles": (jobs.split_map_tiles, ["kind", "id", "tile"]),
     "dangling_way_refs": (jobs.dangling_way_refs, ["way_id", "pos"]),
+    "zone_travel_times": (jobs.zone_travel_times, ["from_zone", "to_zone"]),
 }
 
 
