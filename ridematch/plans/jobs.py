@@ -55,14 +55,17 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver trip's opening New event: origin, destination, first position and time."""
     return driver_state.open_trips(driver_events(spark, data_dir))
 
 
 def track_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each opened trip's latest position, from the last move after its opening."""
     return driver_state.track_positions(driver_events(spark, data_dir))
 
 
 def close_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose latest status after opening is Closed or Done, with when it happened."""
     return driver_state.close_trips(driver_events(spark, data_dir))
 
 
@@ -72,14 +75,17 @@ def rebuild_driver_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_state_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The driver state table as it stood at ``as_of``, from the events up to then."""
     return driver_state.driver_state_as_of(driver_events(spark, data_dir), as_of)
 
 
 def driver_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each opened trip's reported positions in event order, for playback on a map."""
     return driver_state.driver_trajectories(driver_events(spark, data_dir))
 
 
 def driver_state_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The driver state with positions as SRID 4326 point text for a spatial database."""
     return driver_state.driver_state_wkt(rebuild_driver_state(spark, data_dir))
 
 
@@ -106,18 +112,22 @@ def match_rides_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request, the three drivers with the lowest straight-line closeness score."""
     return match_run(spark, data_dir).shortlist
 
 
 def shortlist_haversine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortlist scored in great-circle metres instead of planar degrees."""
     return match_run(spark, data_dir, metric="haversine").shortlist.withColumnRenamed("score", "score_m")
 
 
 def snap_to_road(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip endpoint used in matching with its nearest road edge and that edge's source."""
     return matching.snap_to_road(ride_requests(spark, data_dir), rebuild_driver_state(spark, data_dir), _read(spark, data_dir, "ways"))
 
 
 def directed_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The road edges as directed arcs with costs, closed directions dropped."""
     return routing.directed_arcs(_read(spark, data_dir, "ways"))
 
 
@@ -129,10 +139,12 @@ def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leg_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four road costs each shortlisted driver-rider pair needs."""
     return match_run(spark, data_dir).leg_costs
 
 
 def detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra driving seconds each shortlisted driver needs to carry the rider."""
     return match_run(spark, data_dir).detours
 
 
@@ -142,23 +154,28 @@ def match_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_rides_active_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches offering only drivers whose trips are still running."""
     return match_run(spark, data_dir, active_only=True).matches
 
 
 def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests without a match and why: no driver to offer, or no road route."""
     return match_run(spark, data_dir).unmatched
 
 
 def driver_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders and total detour per driver trip that won matches."""
     return matching.driver_load(match_rides(spark, data_dir))
 
 
 def hourly_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, matches, unmatched by reason and detour totals per UTC hour."""
     run = match_run(spark, data_dir)
     return matching.hourly_match_summary(run.requests, run.matches, run.unmatched)
 
 
 def match_feed(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The newest matches by trip id with both trips' coordinates, for the map feed."""
     return matching.match_feed(match_rides(spark, data_dir), n)
 
 
@@ -211,16 +228,19 @@ def _trip_inputs(spark: SparkSession, data_dir: str, contains: str | None = None
 
 
 def clean_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean trip per usable trip-file line, with coordinates, fleet and zones."""
     lines, cab_types, zones = _trip_inputs(spark, data_dir)
     return trips.clean_trip_files(lines, cab_types, zones)
 
 
 def trip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip-file data line that cleaning rejects, with the reason."""
     lines, _, zones = _trip_inputs(spark, data_dir)
     return trips.trip_rejects(lines, zones)
 
 
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip file: lines, headers, blanks, kept trips and rejects by reason."""
     lines, _, zones = _trip_inputs(spark, data_dir)
     return trips.trip_quality_report(lines, zones)
 
@@ -237,10 +257,12 @@ def assign_trip_ids(spark: SparkSession, data_dir: str, role: str = "drive", con
 
 
 def densify_trips(spark: SparkSession, data_dir: str, parts: int = 100) -> DataFrame:
+    """101 evenly spaced positions per clean trip, both ends included."""
     return trips.densify_trips(clean_trip_files(spark, data_dir), parts)
 
 
 def trips_to_events(spark: SparkSession, data_dir: str, role: str = "drive") -> DataFrame:
+    """The event log a vehicle would send for each clean trip."""
     return trips.trips_to_events(_trips_with_ids(spark, data_dir, role), role)
 
 
@@ -257,6 +279,7 @@ def publish_ride_requests(spark: SparkSession, data_dir: str, contains: str = "/
 
 
 def rename_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone table with name overrides applied."""
     return dimensions.rename_areas(_read(spark, data_dir, "taxi_zones"), _read(spark, data_dir, "zone_renames"))
 
 
@@ -264,30 +287,37 @@ def rename_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_extract_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map nodes of all extracts, each id once (highest version)."""
     return maps.merge_extract_nodes(_read(spark, data_dir, "osm_nodes"))
 
 
 def merge_extract_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map ways of all extracts, each id once (highest version)."""
     return maps.merge_extract_ways(_read(spark, data_dir, "osm_ways"))
 
 
 def clip_map_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged map nodes inside the service box."""
     return maps.clip_nodes(merge_extract_nodes(spark, data_dir))
 
 
 def clip_map_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged map ways touching the service box, node lists whole."""
     return maps.clip_ways(merge_extract_ways(spark, data_dir), clip_map_nodes(spark, data_dir))
 
 
 def split_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clipped nodes and ways assigned to four quadrant tiles."""
     return maps.split_map_tiles(clip_map_nodes(spark, data_dir), clip_map_ways(spark, data_dir))
 
 
 def dangling_way_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Way references to node ids that no extract contains."""
     return maps.dangling_way_refs(merge_extract_ways(spark, data_dir), _read(spark, data_dir, "osm_nodes"))
 
 
 def prepare_road_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roads cut at junctions into costed directed edges (without shapes)."""
     edges = maps.road_edges(clip_map_ways(spark, data_dir), clip_map_nodes(spark, data_dir), _read(spark, data_dir, "road_speeds"))
     return edges.drop("geom")
 
