@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridematch.llm import mixing, pii, quality_rules, url_filter
+from ridematch.llm import mixing, pii, quality_model, quality_rules, url_filter
 from ridematch.sources.tables import table_path
 
 
@@ -26,3 +26,9 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block verdict of every page."""
     return url_filter.judge_urls(spark.read.parquet(table_path(data_dir, "pages")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality score of every document."""
+    documents, labels = (spark.read.parquet(table_path(data_dir, name)) for name in ("documents", "labels"))
+    return quality_model.score_quality(documents, labels)
