@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridematch.llm import mixing, pii, quality_model, quality_rules, url_filter
+from ridematch.llm import html_text, mixing, pii, quality_model, quality_rules, url_filter
 from ridematch.sources.tables import table_path
 
 
@@ -32,3 +32,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned quality score of every document."""
     documents, labels = (spark.read.parquet(table_path(data_dir, name)) for name in ("documents", "labels"))
     return quality_model.score_quality(documents, labels)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract_main_text(spark.read.parquet(table_path(data_dir, "pages")))
