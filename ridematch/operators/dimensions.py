@@ -13,7 +13,7 @@ ZONE_COLUMNS = ["zone_id", "borough", "zone_name", "service_zone", "center_lon",
 
 def rename_areas(zones: DataFrame, renames: DataFrame) -> DataFrame:
     """Zones with their override names applied (trimmed); other attributes unchanged."""
-    overrides = renames.select("zone_id", F.trim(F.col("new_name")).alias("new_name"))
+    overrides = renames.select("zone_id", F.regexp_replace("new_name", r"^\s+|\s+$", "").alias("new_name"))
     return zones.join(overrides, "zone_id", "left").select(
         "zone_id", "borough", F.coalesce(F.col("new_name"), F.col("zone_name")).alias("zone_name"),
         "service_zone", "center_lon", "center_lat",

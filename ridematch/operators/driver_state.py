@@ -115,7 +115,12 @@ def rebuild_driver_state(events: DataFrame) -> DataFrame:
 
 
 def driver_state_as_of(events: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
-    """The state table as it stood at ``as_of``, from events stamped at or before it."""
+    """The state table as it stood at ``as_of``, from events stamped at or before it.
+
+    A datetime without a time zone is taken as UTC.
+    """
+    if isinstance(as_of, _dt.datetime) and as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=_dt.timezone.utc)
     cutoff = F.lit(as_of).cast("timestamp")
     return rebuild_driver_state(events.filter(F.col("ts") <= cutoff))
 

@@ -231,7 +231,7 @@ def driver_load(matches: DataFrame) -> DataFrame:
 
 def hourly_match_summary(requests: DataFrame, matches: DataFrame, unmatched: DataFrame) -> DataFrame:
     """Requests, matches, unmatched by reason and detour totals per UTC hour of request time."""
-    hour = F.date_trunc("hour", F.col("ts")).alias("hour")
+    hour = F.expr("timestamp_micros(unix_micros(ts) - pmod(unix_micros(ts), 3600000000L))").alias("hour")
     per = requests.select("trip_id", hour).join(
         matches.select("trip_id", "detour_s"), "trip_id", "left"
     ).join(unmatched.select("trip_id", "reason"), "trip_id", "left")
@@ -258,9 +258,21 @@ def match_feed(matches: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def lookup_by_id_and_date(matches: DataFrame, trip_id: str, date: str) -> DataFrame:
-    """Match records of one ride trip id whose request time falls on one UTC calendar date."""
-    return matches.filter((F.col("trip_id") == F.lit(trip_id)) & (F.to_date("ts") == F.lit(date).cast("date")))
+def lookup_by_id_and_date(matches: DataFrame, trip_id: str | None = None, date: str | None = None) -> DataFrame:
+    """Match records of one ride trip id whose request time falls on one UTC calendar date.
+
+    A parameter that is not given is taken from the newest match that fits the other one.
+    """
+    day = F.expr("date_from_unix_date(cast(floor(unix_micros(ts) / 86400000000) as int))")
+    if trip_id is not None:
+        matches = matches.filter(F.col("trip_id") == F.lit(trip_id))
+    if date is not None:
+        matches = matches.filter(day == F.lit(date).cast("date"))
+    if trip_id is not None and date is not None:
+        return matches
+    newest = matches.agg(F.max(F.struct("trip_id", day.alias("day"))).alias("n")).select(
+        F.col("n.trip_id").alias("want_id"), F.col("n.day").alias("want_day"))
+    return matches.join(F.broadcast(newest), (F.col("trip_id") == F.col("want_id")) & (day == F.col("want_day"))).drop("want_id", "want_day")
 
 
 # --- DuckDB statements of the same results, for testing against an independent engine -----

@@ -16,7 +16,7 @@ from ridematch.operators import dimensions, driver_state, maps, matching, messag
 from ridematch.sources.tables import read_table
 
 # Moment the as-of state is rebuilt for by default (UTC).
-DEFAULT_AS_OF = dt.datetime(2026, 5, 4, 18, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2026, 5, 4, 18, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -181,16 +181,8 @@ def match_feed(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
 
 def lookup_by_id_and_date(spark: SparkSession, data_dir: str, trip_id: str | None = None,
                           date: str | None = None) -> DataFrame:
-    """Match records of one trip id on one UTC date; defaults to the newest match and its date."""
-    matches = match_rides(spark, data_dir)
-    if trip_id is not None and date is not None:
-        return matching.lookup_by_id_and_date(matches, trip_id, date)
-    newest = matches.agg(F.max_by(F.struct("trip_id", F.to_date("ts").alias("day")), "trip_id").alias("n")).select(
-        F.col("n.trip_id").alias("want_id"), F.col("n.day").alias("want_day")
-    )
-    return matches.join(
-        F.broadcast(newest), (F.col("trip_id") == F.col("want_id")) & (F.to_date("ts") == F.col("want_day"))
-    ).select(*matching.MATCH_COLUMNS)
+    """Match records of one trip id on one UTC date; each defaults to the newest match that fits the other."""
+    return matching.lookup_by_id_and_date(match_rides(spark, data_dir), trip_id, date)
 
 
 def route_legs(spark: SparkSession, data_dir: str) -> DataFrame:
