@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridematch.llm import html_text, mixing, pii, quality_model, quality_rules, url_filter
+from ridematch.llm import html_text, mixing, ngram_join, pii, quality_model, quality_rules, url_filter
 from ridematch.sources.tables import table_path
 
 
@@ -37,3 +37,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_text.extract_main_text(spark.read.parquet(table_path(data_dir, "pages")))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return ngram_join.near_duplicate_groups(spark.read.parquet(table_path(data_dir, "documents")))
