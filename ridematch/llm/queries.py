@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridematch.llm import html_text, mixing, ngram_join, pii, quality_model, quality_rules, url_filter
+from ridematch.llm import html_text, line_dedup, mixing, ngram_join, pii, quality_model, quality_rules, url_filter
 from ridematch.sources.tables import table_path
 
 
@@ -42,3 +42,9 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return ngram_join.near_duplicate_groups(spark.read.parquet(table_path(data_dir, "documents")))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of every document without lines that repeat earlier ones."""
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    return line_dedup.remove_repeated_lines(documents).select("doc_id", "text", "removed_lines")

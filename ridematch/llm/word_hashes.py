@@ -31,19 +31,34 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """Hash of each word (A-Z lower-cased, split at ASCII white space), in text order; empty for null."""
-    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").translate(_LOWER), np.uint8)
+def _words(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of each word."""
     edge = np.flatnonzero(np.diff(np.concatenate(([True], _IS_SPACE[raw], [True])).astype(np.int8)))
     start, end = edge[::2], edge[1::2]
     if not len(start):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), start
     at = np.arange(len(raw))
     value = _BYTE[raw] * _UP[at % _BLOCK]
     if len(raw) > _BLOCK:
         value *= _UP_FAR[at // _BLOCK]
     total = np.concatenate((np.zeros(1, np.uint64), np.add.accumulate(value)))
-    return mix((total[end] - total[start]) * _DOWN[start % _BLOCK] * _DOWN_FAR[start // _BLOCK])
+    return mix((total[end] - total[start]) * _DOWN[start % _BLOCK] * _DOWN_FAR[start // _BLOCK]), start
+
+
+def _lowered(text: str | None) -> np.ndarray:
+    return np.frombuffer((text or "").encode("utf-8", "surrogatepass").translate(_LOWER), np.uint8)
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """Hash of each word (A-Z lower-cased, split at ASCII white space), in text order; empty for null."""
+    return _words(_lowered(text))[0]
+
+
+def words_by_line(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word and the number of its line, from 0."""
+    raw = _lowered(text)
+    words, start = _words(raw)
+    return words, np.searchsorted(np.flatnonzero(raw == 10), start)
 
 
 def shingles(text: str | None, width: int = 5) -> np.ndarray:
