@@ -98,3 +98,12 @@ def score_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = 2
 
     return documents.select("doc_id", held_out.alias("held_out"), "text").mapInPandas(
         scored, "doc_id long, held_out boolean, score double").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of ``documents`` that the model does not predict as bad; rows without doc_id stay.
+
+    Rows that share a doc_id go only if all of them are predicted bad.
+    """
+    bad = score_quality(documents, labels).groupBy("doc_id").agg(F.max("predicted").alias("best")).filter("best = 0")
+    return documents.join(bad.select("doc_id"), "doc_id", "left_anti").select(documents.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridematch.llm import html_text, line_dedup, mixing, ngram_join, pii, quality_model, quality_rules, url_filter
+from ridematch.llm import decontamination, html_text, line_dedup, mixing, ngram_join, pii, quality_model, quality_rules, url_filter
 from ridematch.sources.tables import table_path
 
 
@@ -48,3 +48,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text of every document without lines that repeat earlier ones."""
     documents = spark.read.parquet(table_path(data_dir, "documents"))
     return line_dedup.remove_repeated_lines(documents).select("doc_id", "text", "removed_lines")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in each document."""
+    documents, benchmark = (spark.read.parquet(table_path(data_dir, name)) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(documents, benchmark)

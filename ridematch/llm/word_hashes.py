@@ -18,7 +18,7 @@ def _powers(base: int) -> np.ndarray:
 
 
 _UP, _DOWN = _powers(_ODD), _powers(_INVERSE)
-_UP_FAR, _DOWN_FAR = _powers(pow(_ODD, _BLOCK, 2**64)), _powers(pow(_INVERSE, _BLOCK, 2**64))
+_DOWN_FAR = _powers(pow(_INVERSE, _BLOCK, 2**64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,15 +33,20 @@ _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
 
 def _words(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first byte of each word."""
-    edge = np.flatnonzero(np.diff(np.concatenate(([True], _IS_SPACE[raw], [True])).astype(np.int8)))
+    space = np.ones(len(raw) + 2, bool)
+    space[1:-1] = _IS_SPACE[raw]
+    edge = np.flatnonzero(space[1:] != space[:-1])
     start, end = edge[::2], edge[1::2]
     if not len(start):
         return np.empty(0, np.uint64), start
-    at = np.arange(len(raw))
-    value = _BYTE[raw] * _UP[at % _BLOCK]
-    if len(raw) > _BLOCK:
-        value *= _UP_FAR[at // _BLOCK]
-    total = np.concatenate((np.zeros(1, np.uint64), np.add.accumulate(value)))
+    value = _BYTE[raw]
+    for far, at in enumerate(range(0, len(raw), _BLOCK)):
+        part = value[at:at + _BLOCK]
+        part *= _UP[:len(part)]
+        if far:
+            part *= np.uint64(pow(_ODD, at, 2**64))
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.add.accumulate(value, out=total[1:])
     return mix((total[end] - total[start]) * _DOWN[start % _BLOCK] * _DOWN_FAR[start // _BLOCK]), start
 
 
