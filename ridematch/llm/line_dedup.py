@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridematch.llm.stored import stored
 from ridematch.llm.word_hashes import words_by_line
-from ridematch.session import reliable_checkpoint
 
 PERCENT = 80
 LEAST_WORDS = 5
@@ -71,12 +71,18 @@ def word_lines(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
         split, "doc_id long, line int, words array<int>")
 
 
+def _parity(words: str) -> list:
+    """128 parity bits of a set as two numbers; two sets differ in at least as many words as bits."""
+    bits = "aggregate({0}, 0L, (s, w) -> s ^ if((w & 64) = {1}, shiftleft(1L, w & 63), 0L))"
+    return [F.expr(bits.format(words, side)).alias(name) for side, name in ((0, "low"), (64, "high"))]
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Ids of ``later`` lines that are similar to their ``earlier`` one."""
     one = sets.select(F.col("id").alias("earlier"), F.col("words").alias("x"))
     two = sets.select(F.col("id").alias("later"), F.col("words").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    return reliable_checkpoint(pairs.distinct().join(one, "earlier").join(two, "later").filter(
+    return stored(pairs.distinct().join(one, "earlier").join(two, "later").filter(
         100 * both >= PERCENT * (F.size("x") + F.size("y") - both)).select("later").distinct())
 
 
@@ -87,25 +93,26 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Rows that share a doc_id count as one document: equal line numbers in them do not repeat each other.
     """
     lines = word_lines(documents, word_ranks(documents)).withColumn("id", F.xxhash64("words"))
-    sets = reliable_checkpoint(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("born"), F.first("words").alias("words")))
+    sets = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("born"), F.first("words").alias("words")))
     size = F.size("words")
-    prefix = sets.select("id", "born", size.alias("n"), F.posexplode(F.slice("words", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1)).alias("at", "word"))
+    prefix = sets.select("id", "born", size.alias("n"), *_parity("words"), F.posexplode(F.slice("words", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1)).alias("at", "word"))
     group = Window.partitionBy("word")
-    shared = reliable_checkpoint(prefix.withColumns(
-        {"first": F.min(F.struct("born", "id", "n", "at")).over(group), "last": F.max("born").over(group)}).filter("first.born < last").drop("last"))
+    shared = stored(prefix.withColumns(
+        {"first": F.min(F.struct("born", "id", "n", "at", "low", "high")).over(group), "last": F.max("born").over(group)}).filter("first.born < last").drop("last"))
 
-    def fits(n, at, m, to):
-        """Whether sizes and the words left after the shared one allow the similarity."""
+    def fits(x: str, y: str):
+        """Whether sizes, the words left after the shared one and the parity bits allow the similarity."""
+        n, at, m, to = (F.col(f"{side}.{c}") for side in (x, y) for c in ("n", "at"))
         most = F.least(n - at, m - to) + F.least(at, to)
-        return 100 * most >= PERCENT * (n + m - most)
+        differ = F.expr(f"bit_count({x}.low ^ {y}.low) + bit_count({x}.high ^ {y}.high)")
+        return (100 * most >= PERCENT * (n + m - most)) & ((100 + PERCENT) * differ <= (100 - PERCENT) * (n + m))
 
-    firsts = shared.filter("first.born < born").filter(fits(F.col("n"), F.col("at"), F.col("first.n"), F.col("first.at")))
-    gone = _similar(firsts.select(F.col("first.id").alias("earlier"), F.col("id").alias("later")), sets)
+    firsts = shared.alias("l").filter("first.born < l.born").filter(fits("l", "first"))
+    gone = _similar(firsts.select(F.col("first.id").alias("earlier"), F.col("l.id").alias("later")), sets)
     # Most copies match the first line of their group; only the others meet the rest of it.
     left = shared.filter("first.id != id").join(gone.withColumnRenamed("later", "id"), "id", "left_anti").alias("l")
     others = shared.filter("first.id != id").alias("e")
-    pairs = left.join(others, F.expr("l.word = e.word and e.born < l.born")).filter(
-        fits(F.col("l.n"), F.col("l.at"), F.col("e.n"), F.col("e.at"))).select(F.col("e.id").alias("earlier"), F.col("l.id").alias("later"))
+    pairs = left.join(others, F.expr("l.word = e.word and e.born < l.born")).filter(fits("l", "e")).select(F.col("e.id").alias("earlier"), F.col("l.id").alias("later"))
     gone = gone.union(_similar(pairs, sets)).select(F.col("later").alias("id"), F.lit(True).alias("gone"))
     known = sets.select("id", "born").join(gone, "id", "left")
     return lines.select("doc_id", "line", "id").join(known, "id").filter(

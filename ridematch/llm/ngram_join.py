@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridematch.llm.url_filter import components
+from ridematch.llm.stored import stored
 from ridematch.llm.word_hashes import mix, shingles
-from ridematch.session import reliable_checkpoint
 
 PERCENT = 80
 SKETCH_BITS = 2048
@@ -121,7 +121,7 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return sets.select(F.col("rep").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns))
 
     near = pairs.join(sided("a", "n", "bits"), "a").join(sided("b", "n", "bits"), "b").mapInPandas(_near, "a long, b long")
-    return reliable_checkpoint(near.join(sided("a", "grams"), "a").join(sided("b", "grams"), "b").mapInPandas(_similar, "a long, b long"))
+    return stored(near.join(sided("a", "grams"), "a").join(sided("b", "grams"), "b").mapInPandas(_similar, "a long, b long"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -132,24 +132,24 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     Rows without doc_id link nothing and take the group of an equal set; other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = reliable_checkpoint(texts.mapInPandas(_measured, "doc_id long, n_shingles long, set_a long, set_b long"))
+    rows = stored(texts.mapInPandas(_measured, "doc_id long, n_shingles long, set_a long, set_b long"))
     key = ["n_shingles", "set_a", "set_b"]
     classes = rows.filter("n_shingles > 0 and doc_id is not null").groupBy(key).agg(F.min("doc_id").alias("rep"))
-    classes = reliable_checkpoint(classes)
+    classes = stored(classes)
     reps = texts.join(classes.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
     group = Window.partitionBy("sign")
     shared = reps.mapInPandas(_signed, "sign long, rep long").withColumns(
         {"low": F.min("rep").over(group), "high": F.max("rep").over(group)}).filter("low < high").drop("high")
-    shared = reliable_checkpoint(shared)
+    shared = stored(shared)
     found = shared.select(F.col("rep").alias("doc_id")).distinct()
     # A repeated doc_id may carry several texts; each stays a set of its own in the comparison.
-    sets = reliable_checkpoint(texts.join(found, "doc_id", "left_semi").mapInPandas(_sets, "rep long, n long, bits binary, grams binary").distinct())
+    sets = stored(texts.join(found, "doc_id", "left_semi").mapInPandas(_sets, "rep long, n long, bits binary, grams binary").distinct())
     links = _links(shared.filter("low < rep").select(F.col("low").alias("a"), F.col("rep").alias("b")).distinct(), sets)
     # The first links join most copies; only members of a signature still apart are compared pairwise.
     joined = _labels(links)
     apart = shared.join(joined, F.col("rep") == F.col("node"), "left").select("sign", "rep", "low", F.coalesce("label", "rep").alias("label"))
     split = apart.groupBy("sign").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most").select("sign")
-    apart = reliable_checkpoint(apart.join(split, "sign", "left_semi"))
+    apart = stored(apart.join(split, "sign", "left_semi"))
     one, two = apart.alias("x"), apart.alias("y")
     rest = one.join(two, F.expr("x.sign = y.sign and x.rep < y.rep and x.label != y.label and x.rep != x.low")).select(
         F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
