@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridematch.llm import decontamination, html_text, line_dedup, mixing, ngram_join, pii, quality_model, quality_rules, url_filter
+from ridematch.llm import decontamination, html_text, licenses, line_dedup, mixing, ngram_join, pii, quality_model, quality_rules, url_filter
 from ridematch.sources.tables import table_path
 
 
@@ -54,3 +55,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in each document."""
     documents, benchmark = (spark.read.parquet(table_path(data_dir, name)) for name in ("documents", "benchmark"))
     return decontamination.find_leaks(documents, benchmark)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notice in every document; a source is the directory of its documents."""
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    path = F.concat(F.coalesce("source", F.lit("")), F.lit("/"), F.col("doc_id").cast("string"))
+    found = licenses.scan_licenses(documents.select(F.col("doc_id").alias("id"), path.alias("path"), "text"))
+    return found.withColumnRenamed("id", "doc_id")
