@@ -22,6 +22,7 @@ from ridematch.llm.word_hashes import mix, shingles
 
 PERCENT = 80
 SKETCH_BITS = 2048
+PARITY = ["p0", "p1", "p2", "p3"]
 FEW = 8  # up to so many differences, all subsets of one partition are signed
 _NONE = np.uint64(2**64 - 1)
 
@@ -76,6 +77,11 @@ def sketch(grams: np.ndarray) -> bytes:
     return np.packbits(np.bincount((grams % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
 
 
+def folded(bits: bytes) -> np.ndarray:
+    """A sketch folded to 256 bits, which are still parities, as four numbers."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.int64).reshape(-1, len(PARITY)))
+
+
 def _measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingles(t) for t in batch["text"]]
@@ -95,7 +101,10 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingles(t) for t in batch["text"]]
-        yield pd.DataFrame({"rep": batch["doc_id"], "n": [len(s) for s in sets], "bits": [sketch(s) for s in sets], "grams": [s.tobytes() for s in sets]})
+        bits = [sketch(s) for s in sets]
+        parity = np.array([folded(b) for b in bits], np.int64).reshape(-1, len(PARITY))
+        yield pd.DataFrame({"rep": batch["doc_id"], "n": [len(s) for s in sets], "bits": bits, "grams": [s.tobytes() for s in sets]}).assign(
+            **dict(zip(PARITY, parity.T, strict=True)))
 
 
 def _near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,15 +152,18 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     shared = stored(shared)
     found = shared.select(F.col("rep").alias("doc_id")).distinct()
     # A repeated doc_id may carry several texts; each stays a set of its own in the comparison.
-    sets = stored(texts.join(found, "doc_id", "left_semi").mapInPandas(_sets, "rep long, n long, bits binary, grams binary").distinct())
+    sets = stored(texts.join(found, "doc_id", "left_semi").mapInPandas(_sets, f"rep long, n long, bits binary, grams binary, {' long, '.join(PARITY)} long").distinct())
     links = _links(shared.filter("low < rep").select(F.col("low").alias("a"), F.col("rep").alias("b")).distinct(), sets)
     # The first links join most copies; only members of a signature still apart are compared pairwise.
     joined = _labels(links)
     apart = shared.join(joined, F.col("rep") == F.col("node"), "left").select("sign", "rep", "low", F.coalesce("label", "rep").alias("label"))
     split = apart.groupBy("sign").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most").select("sign")
-    apart = stored(apart.join(split, "sign", "left_semi"))
+    apart = stored(apart.join(split, "sign", "left_semi").join(sets.select("rep", "n", *PARITY), "rep"))
+    # The parities travel with the members, so a loosely similar group makes few pairs to look up.
+    differ = " + ".join(f"bit_count(x.{p} ^ y.{p})" for p in PARITY)
+    fits = f"{100 + PERCENT} * ({differ}) <= {100 - PERCENT} * (x.n + y.n)"
     one, two = apart.alias("x"), apart.alias("y")
-    rest = one.join(two, F.expr("x.sign = y.sign and x.rep < y.rep and x.label != y.label and x.rep != x.low")).select(
+    rest = one.join(two, F.expr(f"x.sign = y.sign and x.rep < y.rep and x.label != y.label and x.rep != x.low and {fits}")).select(
         F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
     labels = _labels(links.union(_links(rest, sets)))
     named = classes.join(labels, F.col("rep") == F.col("node"), "left").select(
