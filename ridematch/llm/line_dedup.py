@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,38 +44,46 @@ def word_ranks(documents: DataFrame) -> np.ndarray:
 
 
 def word_lines(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """doc_id, line number and distinct words, rarest first, of every line with enough words."""
+    """doc_id, line number and distinct words, rarest first, of every line with enough words.
+
+    ``low`` and ``high`` hold 128 parity bits of the set: two sets differ in at least as many words as bits.
+    """
     # Words sort by (count of their bucket, hash); the rank of a bucket holds that order in one number.
     order = np.empty(BUCKETS, np.int64)
     order[np.argsort(ranks, kind="stable")] = np.arange(BUCKETS)
     known = documents.sparkSession.sparkContext.broadcast(order)
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, numbers, sets = [], [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                words, line = words_by_line(text)
+            none = np.empty(0, np.int64)
+            ids, numbers, sizes, sets, parity = [none], [none], [none], [none.astype(np.int32)], [np.empty((0, 2), np.uint64)]
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                words, line = words_by_line(text.as_py())
                 place = np.lexsort((words, known.value[_bucket(words)], line))
                 words, line = words[place], line[place]
                 new = np.ones(len(words), bool)
                 new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-                words, line = words[new].astype(np.uint32).view(np.int32), line[new]
+                words, line = words[new], line[new]
                 start = np.flatnonzero(np.diff(line, prepend=-1))
-                for a, b in zip(start, np.append(start, len(line))[1:], strict=False):
-                    if b - a >= LEAST_WORDS:
-                        ids.append(doc_id)
-                        numbers.append(line[a])
-                        sets.append(words[a:b])
-            yield pd.DataFrame({"doc_id": ids, "line": numbers, "words": sets})
-
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null").mapInPandas(
-        split, "doc_id long, line int, words array<int>")
-
-
-def _parity(words: str) -> list:
-    """128 parity bits of a set as two numbers; two sets differ in at least as many words as bits."""
-    bits = "aggregate({0}, 0L, (s, w) -> s ^ if((w & 64) = {1}, shiftleft(1L, w & 63), 0L))"
-    return [F.expr(bits.format(words, side)).alias(name) for side, name in ((0, "low"), (64, "high"))]
+                size = np.diff(np.append(start, len(line)))
+                long = size >= LEAST_WORDS
+                if long.any():
+                    bit = np.uint64(1) << (words & np.uint64(63))
+                    upper = (words & np.uint64(64)) > 0
+                    parity.append(np.bitwise_xor.reduceat(np.stack([bit * ~upper, bit * upper], 1), start)[long])
+                    ids.append(np.full(long.sum(), doc_id))
+                    numbers.append(line[start][long])
+                    sizes.append(size[long])
+                    sets.append(words[np.repeat(long, size)].astype(np.uint32).view(np.int32))
+            ends = np.concatenate(([0], np.concatenate(sizes).cumsum())).astype(np.int32)
+            low, high = np.concatenate(parity).view(np.int64).T
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(ids)), pa.array(np.concatenate(numbers).astype(np.int32)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets))), pa.array(low.copy()), pa.array(high.copy())],
+                names=["doc_id", "line", "words", "low", "high"])
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null").mapInArrow(
+        split, "doc_id long, line int, words array<int>, low long, high long")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -93,13 +102,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Rows that share a doc_id count as one document: equal line numbers in them do not repeat each other.
     """
     lines = word_lines(documents, word_ranks(documents)).withColumn("id", F.xxhash64("words"))
-    sets = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("born"), F.first("words").alias("words")))
+    sets = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("born"), *(F.first(c).alias(c) for c in ("words", "low", "high"))))
     size = F.size("words")
-    prefix = sets.select("id", "born", size.alias("n"), *_parity("words"), F.posexplode(F.slice("words", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1)).alias("at", "word"))
-    group = Window.partitionBy("word")
-    shared = stored(prefix.withColumns(
-        {"first": F.min(F.struct("born", "id", "n", "at", "low", "high")).over(group), "last": F.max("born").over(group)}).filter("first.born < last").drop("last"))
-
+    prefix = sets.select("id", "born", size.alias("n"), "low", "high", F.posexplode(F.slice("words", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1)).alias("at", "word"))
     def fits(x: str, y: str):
         """Whether sizes, the words left after the shared one and the parity bits allow the similarity."""
         n, at, m, to = (F.col(f"{side}.{c}") for side in (x, y) for c in ("n", "at"))
@@ -107,12 +112,19 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         differ = F.expr(f"bit_count({x}.low ^ {y}.low) + bit_count({x}.high ^ {y}.high)")
         return (100 * most >= PERCENT * (n + m - most)) & ((100 + PERCENT) * differ <= (100 - PERCENT) * (n + m))
 
-    firsts = shared.alias("l").filter("first.born < l.born").filter(fits("l", "first"))
-    gone = _similar(firsts.select(F.col("first.id").alias("earlier"), F.col("l.id").alias("later")), sets)
-    # Most copies match the first line of their group; only the others meet the rest of it.
-    left = shared.filter("first.id != id").join(gone.withColumnRenamed("later", "id"), "id", "left_anti").alias("l")
-    others = shared.filter("first.id != id").alias("e")
-    pairs = left.join(others, F.expr("l.word = e.word and e.born < l.born")).filter(fits("l", "e")).select(F.col("e.id").alias("earlier"), F.col("l.id").alias("later"))
+    # Most copies match the first line with their word or the one just before them.
+    group = Window.partitionBy("word").orderBy("born", "id")
+    me = F.struct("born", "id", "n", "at", "low", "high")
+    placed = prefix.select("word", me.alias("l"), F.first(me).over(group).alias("first"), F.lag(me).over(group).alias("before"), F.lead("id").over(group).alias("next"))
+    shared = stored(placed.filter("before is not null or next is not null").select(
+        "word", "l.*", F.col("before").isNull().alias("leads"),
+        *(F.when(F.col("before").isNotNull() & fits("l", side), F.col(f"{side}.id")).alias(f"by_{side}") for side in ("first", "before"))))
+    tried = shared.select(F.explode(F.array("by_first", "by_before")).alias("earlier"), F.col("id").alias("later")).filter("earlier is not null")
+    gone = _similar(tried, sets)
+    # Only the others meet the rest of their group.
+    others = shared.filter("not leads")
+    left = others.join(gone.withColumnRenamed("later", "id"), "id", "left_anti").alias("l")
+    pairs = left.join(others.alias("e"), F.expr("l.word = e.word and e.born < l.born")).filter(fits("l", "e")).select(F.col("e.id").alias("earlier"), F.col("l.id").alias("later"))
     gone = gone.union(_similar(pairs, sets)).select(F.col("later").alias("id"), F.lit(True).alias("gone"))
     known = sets.select("id", "born").join(gone, "id", "left")
     return lines.select("doc_id", "line", "id").join(known, "id").filter(
