@@ -2,7 +2,7 @@
 
 A line is its set of distinct words, rarest first. Two sets of similarity 0.8 or more share a word
 among their first ``n - ceil(0.8 n) + 1``, so only lines that share such a word, and whose sizes
-and positions still allow the similarity, are compared.
+and positions still allow the similarity, are compared. Equal sets are one row before that.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridematch.llm.stored import stored
-from ridematch.llm.word_hashes import words_by_line
+from ridematch.llm.word_hashes import mix, words_by_line
 
 PERCENT = 80
-LEAST_WORDS = 5
 BUCKETS = 1 << 16
 
 
@@ -44,8 +43,9 @@ def word_ranks(documents: DataFrame) -> np.ndarray:
 
 
 def word_lines(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """doc_id, line number and distinct words, rarest first, of every line with enough words.
+    """doc_id, line number and distinct words, rarest first, of every line with a word.
 
+    ``id`` is a hash of the set, taken from whole word hashes, as ``words`` holds only half of each.
     ``low`` and ``high`` hold 128 parity bits of the set: two sets differ in at least as many words as bits.
     """
     # Words sort by (count of their bucket, hash); the rank of a bucket holds that order in one number.
@@ -56,7 +56,7 @@ def word_lines(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             none = np.empty(0, np.int64)
-            ids, numbers, sizes, sets, parity = [none], [none], [none], [none.astype(np.int32)], [np.empty((0, 2), np.uint64)]
+            ids, numbers, sizes, sets, keys, parity = [none], [none], [none], [none.astype(np.int32)], [np.empty(0, np.uint64)], [np.empty((0, 2), np.uint64)]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 words, line = words_by_line(text.as_py())
                 place = np.lexsort((words, known.value[_bucket(words)], line))
@@ -65,25 +65,25 @@ def word_lines(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
                 new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
                 words, line = words[new], line[new]
                 start = np.flatnonzero(np.diff(line, prepend=-1))
-                size = np.diff(np.append(start, len(line)))
-                long = size >= LEAST_WORDS
-                if long.any():
+                if len(start):
                     bit = np.uint64(1) << (words & np.uint64(63))
                     upper = (words & np.uint64(64)) > 0
-                    parity.append(np.bitwise_xor.reduceat(np.stack([bit * ~upper, bit * upper], 1), start)[long])
-                    ids.append(np.full(long.sum(), doc_id))
-                    numbers.append(line[start][long])
-                    sizes.append(size[long])
-                    sets.append(words[np.repeat(long, size)].astype(np.uint32).view(np.int32))
+                    parity.append(np.bitwise_xor.reduceat(np.stack([bit * ~upper, bit * upper], 1), start))
+                    keys.append(np.add.reduceat(mix(words), start))
+                    ids.append(np.full(len(start), doc_id))
+                    numbers.append(line[start])
+                    sizes.append(np.diff(np.append(start, len(line))))
+                    sets.append(words.astype(np.uint32).view(np.int32))
             ends = np.concatenate(([0], np.concatenate(sizes).cumsum())).astype(np.int32)
             low, high = np.concatenate(parity).view(np.int64).T
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(ids)), pa.array(np.concatenate(numbers).astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets))), pa.array(low.copy()), pa.array(high.copy())],
-                names=["doc_id", "line", "words", "low", "high"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets))), pa.array(low.copy()), pa.array(high.copy()),
+                 pa.array(np.concatenate(keys).view(np.int64))],
+                names=["doc_id", "line", "words", "low", "high", "id"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null").mapInArrow(
-        split, "doc_id long, line int, words array<int>, low long, high long")
+        split, "doc_id long, line int, words array<int>, low long, high long, id long")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -98,13 +98,14 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """doc_id and line number (from 0) of each line similar to an earlier one, by doc_id and line number.
 
-    Lines of fewer than five distinct words are left alone, as are rows without doc_id or text.
+    Lines without words are left alone, as are rows without doc_id or text.
     Rows that share a doc_id count as one document: equal line numbers in them do not repeat each other.
     """
-    lines = word_lines(documents, word_ranks(documents)).withColumn("id", F.xxhash64("words"))
+    lines = word_lines(documents, word_ranks(documents))
     sets = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("born"), *(F.first(c).alias(c) for c in ("words", "low", "high"))))
     size = F.size("words")
-    prefix = sets.select("id", "born", size.alias("n"), "low", "high", F.posexplode(F.slice("words", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1)).alias("at", "word"))
+    # A smaller set reaches the similarity with no other set: one word more or less is too much.
+    prefix = sets.filter((100 - PERCENT) * size >= PERCENT).select("id", "born", size.alias("n"), "low", "high", F.posexplode(F.slice("words", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1)).alias("at", "word"))
     def fits(x: str, y: str):
         """Whether sizes, the words left after the shared one and the parity bits allow the similarity."""
         n, at, m, to = (F.col(f"{side}.{c}") for side in (x, y) for c in ("n", "at"))

@@ -8,7 +8,7 @@ def brute_force(rows):
     lines = [(d, i, set(line.lower().split())) for d, t in sorted(rows, key=lambda r: r[0]) for i, line in enumerate((t or "").split("\n"))]
     gone = {}
     for at, (d, i, words) in enumerate(lines):
-        if len(words) >= 5 and any(len(w) >= 5 and 100 * len(w & words) >= 80 * len(w | words) for _, _, w in lines[:at]):
+        if words and any(100 * len(w & words) >= 80 * len(w | words) for _, _, w in lines[:at]):
             gone.setdefault(d, []).append(i)
     return gone
 
@@ -16,7 +16,7 @@ def brute_force(rows):
 def test_lines_equal_all_pairs(spark):
     rng = random.Random(3)
     vocabulary = [f"w{int(rng.paretovariate(0.6)) % 500}" for _ in range(900)]
-    base = [rng.choices(vocabulary, k=k) for k in (3, 5, 6, 9, 14, 25, 60, 200) for _ in range(6)]
+    base = [rng.choices(vocabulary, k=k) for k in (1, 2, 3, 4, 5, 6, 9, 14, 25, 60, 200) for _ in range(6)]
     rows = [(0, None), (1, ""), (2, "\n\n")]
     for doc_id in range(3, 80):
         lines = []
@@ -34,3 +34,9 @@ def test_lines_equal_all_pairs(spark):
         kept = None if text is None else "\n".join(line for i, line in enumerate(text.split("\n")) if i not in expected.get(d, ()))
         assert found[d].text == kept
     assert remove_repeated_lines(documents.limit(0)).count() == 0
+
+
+def test_short_lines_and_lines_without_spaces_repeat(spark):
+    rows = [(1, "Les.\nAnd so.\n\n漢字仮名交じり文"), (2, "and so.\nLes.\n\nLes was"), (3, "漢字仮名交じり文\nAnd so on.\nLes.")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "\nLes was", 3: "And so on."}
