@@ -2,6 +2,7 @@
 
 All pages of a host are merged by the tag-and-class path of their blocks. A path whose content
 hardly varies over the host's pages has low entropy, so its blocks are dropped as boilerplate.
+Copies of a page count once there, as they say nothing about what its host repeats.
 Blocks inside an article or main element are always kept; menus, forms, adverts, reader comments
 and the like never are.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import html as markup
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -66,18 +68,20 @@ def blocks(html: str | None) -> list[tuple[str, bool, str]]:
 def extract_main_text(pages: DataFrame, least_importance: float = 0.3, least_pages: int = 3) -> DataFrame:
     """page_id, url, text and n_chars of every page; null or empty html gives an empty text.
 
-    A path is judged only where at least ``least_pages`` blocks of its host have it.
+    A path is judged only where at least ``least_pages`` blocks of its host's distinct pages have it.
     """
     host = host_and_path(F.col("u"))[0]
     rows = pages.select("page_id", "url", "html", F.coalesce("url", F.lit("")).alias("u")).withColumn("host", host).drop("u")
 
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(h, path, text) for h, page in zip(batch["host"], batch["html"], strict=True)
-                                for path, inside, text in blocks(page) if not inside], columns=["host", "path", "content"])
+            yield pd.DataFrame([(h, key, path, text, n) for h, key, page in zip(batch["host"], batch["page"], batch["html"], strict=True)
+                                for (path, text), n in Counter((path, text) for path, inside, text in blocks(page) if not inside).items()],
+                               columns=["host", "page", "path", "content", "n"])
 
-    seen = rows.select("host", "html").mapInPandas(nodes, "host string, path string, content string")
-    each = seen.groupBy("host", "path", F.xxhash64("content").alias("content")).agg(F.count("*").alias("n"))
+    seen = rows.select("host", F.xxhash64("html").alias("page"), "html").mapInPandas(nodes, "host string, page long, path string, content string, n long")
+    once = seen.select("host", "page", "path", F.xxhash64("content").alias("content"), "n").distinct()
+    each = once.groupBy("host", "path", "content").agg(F.sum("n").alias("n"))
     # Entropy over contents, as a share of the most that so many blocks can have.
     trees = each.groupBy("host", "path").agg(F.sum("n").alias("m"), F.sum(F.expr("n * ln(n)")).alias("s")).filter(
         (F.col("m") >= least_pages) & (1 - F.col("s") / (F.col("m") * F.log("m")) < least_importance))

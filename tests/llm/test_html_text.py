@@ -10,3 +10,12 @@ def test_article_stays_and_boilerplate_goes(spark):
     got = {r.page_id: r for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[2].text == "T&2\n\na b c\n\nd <x" and got[2].n_chars == len(got[2].text)
     assert got[9].text == "" and got[10].text == "plain"
+
+
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    page = "<h1>Title</h1>" + "".join(f"<p>Paragraph {i}</p>" for i in range(10))
+    rows = [(i, f"http://a.org/{i}", page) for i in range(1000)]
+    rows += [(2000 + i, f"http://b.org/{i}", f"<p>Text {i}</p><div>Same line</div>") for i in range(4)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = "\n\n".join(["Title", *(f"Paragraph {i}" for i in range(10))])
+    assert all(got[i] == whole for i in range(1000)) and got[2001] == "Text 1"
