@@ -25,8 +25,14 @@ SKIPPED = set("head nav header footer aside form button select dialog".split())
 BLOCKS = set("address article blockquote body dd div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre "
              "section table td th tr ul".split()) | SKIPPED
 VOID = {"hr", "br", "img", "input", "link", "meta"}
-NOISE = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|banner|comments?|cookies?|menu|navigation|newsletter|"
-                   r"notice|promo|related|share|sidebar|social|sponsor\w*)\b", re.I)
+WHOLE = {"html", "body", "main", "article"}  # hold the text itself, whatever their class says
+NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NOISE = re.compile(r"ads?|advert\w*|banner|comments?|cookies?|menu|navigation|newsletter|notice|promo|related|share|sidebar|social|sponsor\w*", re.I)
+
+
+def _is_noise(tag: str, attributes: str) -> bool:
+    """Whether a whole class, id or role name says that an element is no main text."""
+    return tag not in WHOLE and any(NOISE.fullmatch(name) for values in NAMES.findall(attributes) for name in "".join(values).split())
 
 
 def blocks(html: str | None) -> list[tuple[str, bool, str]]:
@@ -59,7 +65,7 @@ def blocks(html: str | None) -> list[tuple[str, bool, str]]:
                     stack.pop()
                 _, path, inside, skipped = stack[-1] if stack else top
                 name = re.search(r"class\s*=\s*[\"']?([^\"'>]*)", token[4])
-                skipped = skipped or (tag in SKIPPED and not (inside and tag == "header")) or bool(NOISE.search(token[4]))
+                skipped = skipped or (tag in SKIPPED and not (inside and tag == "header")) or _is_noise(tag, token[4])
                 stack.append((tag, f"{path}/{tag}.{name[1] if name else ''}"[-400:], inside or tag in ("article", "main"), skipped))
     close()
     return out

@@ -1,6 +1,6 @@
 """Main text of pages made up for the test."""
 
-from ridematch.llm.html_text import extract_main_text
+from ridematch.llm.html_text import blocks, extract_main_text
 
 
 def test_article_stays_and_boilerplate_goes(spark):
@@ -19,3 +19,9 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     whole = "\n\n".join(["Title", *(f"Paragraph {i}" for i in range(10))])
     assert all(got[i] == whole for i in range(1000)) and got[2001] == "Text 1"
+
+
+def test_only_whole_names_of_inner_elements_skip_text():
+    page = ('<body class="has-sidebar menu"><article class="post comments-open related"><p class="no-ads">a</p><div id=share>b</div>'
+            '<div class="box sidebar">c</div><div role="navigation">d</div><p data-class="x" class=\'promo\'>e</p></article></body>')
+    assert [text for _, _, text in blocks(page)] == ["a"]
