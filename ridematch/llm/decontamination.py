@@ -2,8 +2,8 @@
 
 Passages are TF-IDF vectors over hashed words. Executors sum the random sketch of their Gram matrix,
 from which one small decomposition gives the latent space (randomised SVD in the Nystrom form).
-In each stretch of a text, the window closest to an item there is its candidate; the longest common subsequence of words and the
-words of the item's last sentence, its answer, decide.
+Every window of a text that is close to an item is its candidate; the longest common subsequence of words and the
+words of the item's last sentence, its answer, decide. What a run of windows lacks, none of them has, so most go at once.
 """
 
 from __future__ import annotations
@@ -72,8 +72,8 @@ def common_words(one: list, two: list) -> int:
         at[word] = at.get(word, 0) | 1 << i
     full = (1 << len(one)) - 1
     free = full
-    for word in two:
-        hit = free & at.get(word, 0)
+    for word in filter(at.__contains__, two):
+        hit = free & at[word]
         free = (free + hit | free - hit) & full
     return len(one) - free.bit_count()
 
@@ -108,16 +108,23 @@ def _search(documents: DataFrame, items: list, table: np.ndarray) -> DataFrame:
             for part in np.split(starts, range(WINDOWS, len(starts), WINDOWS)):
                 window = total[np.minimum(part + width, len(steps))] - total[part]
                 near = _unit(window).astype(np.float32) @ vectors
-                closest = near.argmax(0)
-                for item in np.flatnonzero(near.max(0) >= CLOSE).tolist():
-                    at = closest[item]
+                close = near >= CLOSE
+                for item in np.flatnonzero(close.any(0)).tolist():
                     item_id, own, answer, known_words = group[item]
-                    seen = listed[max(0, part[at] - width // 2) * STEP:(part[at] + width + width // 2) * STEP]
-                    if len(known_words.intersection(seen)) < COMMON * len(known_words) / 2:
-                        continue
-                    share = common_words(own, seen) / len(own)
-                    if share >= VERBATIM or (share >= COMMON and 2 * len(answer.intersection(seen)) >= len(answer)):
-                        best[item_id] = max(best.get(item_id, (0, 0)), (share, float(near[at, item])))
+                    hits = np.flatnonzero(close[:, item])
+                    runs = np.split(hits, np.flatnonzero(np.diff(hits) > width) + 1)
+                    while runs:
+                        run = runs.pop()
+                        seen = listed[max(0, part[run[0]] - width // 2) * STEP:(part[run[-1]] + width + width // 2) * STEP]
+                        if len(known_words.intersection(seen)) < COMMON * len(known_words) / 2:
+                            continue
+                        share = common_words(own, seen) / len(own)
+                        if share < best.get(item_id, (0, 0))[0] or share < COMMON or (share < VERBATIM and 2 * len(answer.intersection(seen)) < len(answer)):
+                            continue
+                        if len(run) > 1:
+                            runs += np.array_split(run, 2)
+                        else:
+                            best[item_id] = max(best.get(item_id, (0, 0)), (share, float(near[run[0], item])))
             yield from ((doc_id, item_id, cosine, share) for item_id, (share, cosine) in best.items())
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -33,6 +33,19 @@ def test_finds_planted_and_reworded_items(spark):
     assert find_leaks(documents.limit(0), benchmark).count() == 0
 
 
+def test_a_closer_passage_does_not_hide_a_reworded_item(spark):
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    items = [(i, " ".join(rng.sample(vocabulary, 40))) for i in range(20)]
+    rows = []
+    for item_id, item in items:
+        mixed, reworded = item.split(), ["other" if i % 6 == 2 else w for i, w in enumerate(item.split())]
+        rng.shuffle(mixed)
+        rows.append((item_id, " ".join(rng.choices(vocabulary, k=80) + mixed + rng.choices(vocabulary, k=120) + reworded + rng.choices(vocabulary, k=80))))
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
 def test_common_words_equal_the_table_method():
     rng = random.Random(2)
     for _ in range(200):
