@@ -5,6 +5,9 @@ Pages joined by such links are aliases: a block of one reaches all that no rule
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,46 @@ def host_and_path(url):
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def decoded(text):
+    """``text`` with its character references (``&amp;``, ``&#38;``, ``&#x26;``) replaced."""
+    names = F.from_json(F.lit(json.dumps({k[:-1]: v for k, v in html5.items() if k.endswith(";")})), "map<string,string>")
+
+    def replaced(part):
+        name = F.regexp_extract(part, r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z][a-zA-Z0-9]*);", 1)
+        digits = F.regexp_extract(name, r"^#[xX]?(.*)", 1)
+        code = F.when(name.rlike("^#[xX]"), F.conv(digits, 16, 16)).otherwise(F.conv(digits, 10, 16))
+        point = F.conv(code, 16, 10).cast("int")
+        valid = point.between(1, 0xD7FF) | point.between(0xE000, 0x10FFFF)
+        value = F.when(name.startswith("#"), F.when(valid, F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"))).when(name != "", F.try_element_at(names, name))
+        return F.coalesce(F.concat(value, F.regexp_replace(part, "^[^;]*;", "")), F.concat(F.lit("&"), part))
+
+    parts = F.split(text, "&")
+    return F.when(F.instr(text, "&") == 0, text).otherwise(F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), replaced), "")))
+
+
+def resolved(link, base):
+    """Absolute form of ``link`` on a page at ``base``, without fragment; null for a relative link without an absolute base.
+
+    Scheme and host are lower-cased, dot segments are followed and an empty path is ``/``, so that equal addresses are equal texts.
+    """
+    def part(url, group: int):
+        return F.regexp_extract(url, r"^(?:([a-zA-Z][a-zA-Z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)(\?[^#]*)?", group)
+
+    scheme, host, path, query = (part(link, i) for i in range(1, 5))
+    own_host = link.rlike(r"^([a-zA-Z][a-zA-Z0-9+.-]*:)?//")
+    at = part(base, 3)
+    full = F.when(own_host | path.startswith("/"), path).when(path == "", at).otherwise(F.concat(F.regexp_extract(F.concat(F.lit("/"), F.ltrim(at, F.lit("/"))), "^.*/", 0), path))
+    steps = F.split(F.regexp_replace(full, "^/", ""), "/")
+    kept = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(
+        step == ".", done).otherwise(F.concat(done, F.array(step))))
+    clean = F.concat(F.lit("/"), F.array_join(kept, "/"), F.when(full.rlike(r"/\.\.?$") & (F.size(kept) > 0), "/").otherwise(""))
+    asked = F.when(~own_host & (path == "") & (query == ""), part(base, 4)).otherwise(query)
+    known = F.when(scheme != "", scheme).otherwise(part(base, 1))
+    where = F.when(own_host, host).otherwise(part(base, 2))
+    return F.when((scheme != "") & ~own_host, F.regexp_replace(link, "#.*", "")).when(
+        (known != "") & (where != ""), F.concat(F.translate(known, *A_TO_Z), F.lit("://"), F.translate(where, *A_TO_Z), clean, asked))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """node and its component's smallest node, for undirected edges (a, b).
 
@@ -46,7 +89,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     """page_id, host, path, the longest fitting rule and the verdict of every page.
 
     A page without a rule is blocked if an alias is blocked by a rule, else allowed. Links are
-    read from the whole html; null urls and null html have none.
+    read from the whole html and resolved against the page's url; null urls and null html have none.
     """
     found = pages.select("page_id", F.coalesce("url", F.lit("")).alias("u"), F.coalesce("html", F.lit("")).alias("html"))
     host, path = host_and_path(F.col("u"))
@@ -55,10 +98,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     for name, start, says in sorted(rules, key=lambda r: len(r[0] + r[1])):
         fits = (F.concat(F.lit("."), "host").endswith(f".{name}")) & F.col("path").startswith(start)
         rule, verdict = F.when(fits, name + start).otherwise(rule), F.when(fits, says).otherwise(verdict)
-    judged = found.withColumns({"rule": rule, "own": verdict, "node": F.regexp_replace("u", "#.*", "")})
+    judged = found.withColumns({"rule": rule, "own": verdict, "node": F.coalesce(resolved(F.col("u"), F.col("u")), F.regexp_replace("u", "#.*", ""))})
     links = judged.select(F.col("node").alias("a"), F.explode(F.concat(
         *(F.regexp_extract_all("html", F.lit(p), F.lit(1)) for p in (CANONICAL, CANONICAL_LATE, REFRESH)))).alias("b"))
-    links = reliable_checkpoint(links.withColumn("b", F.regexp_replace("b", "#.*", "")).filter("a != b and a != ''").distinct())
+    links = reliable_checkpoint(links.withColumn("b", decoded(F.col("b"))).withColumn("b", resolved(F.col("b"), F.col("a"))).filter("a != b and a != ''").distinct())
     out = judged.drop("html", "u")
     if links.isEmpty():
         return out.select("page_id", "host", "path", "rule", F.coalesce("own", F.lit("allow")).alias("verdict"))

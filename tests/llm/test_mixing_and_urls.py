@@ -1,7 +1,9 @@
 """Source mixing and URL verdicts on small rows made up for the test."""
 
+from urllib.parse import urljoin
+
 from ridematch.llm.mixing import mix_sources
-from ridematch.llm.url_filter import judge_urls
+from ridematch.llm.url_filter import decoded, judge_urls, resolved
 
 
 def test_mix_meets_targets_and_repeats(spark):
@@ -23,3 +25,21 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     got = {r.page_id: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [got[i].verdict for i in range(1, 8)] == ["block", "block", "block", "allow", "allow", "block", "allow"]
     assert (got[1].host, got[1].path, got[1].rule) == ("a.com", "/de/1", "com/de/") and got[7].rule is None
+
+
+def test_relative_links_stay_on_their_host(spark):
+    link = '<link rel="canonical" href="%s">'
+    rows = [(1, "http://a.com/de/1?x=1&y=2", ""), (2, "http://a.com/new", link % "/de/1?x=1&amp;y=2"), (3, "http://b.net/1", link % "/about"), (4, "http://b.net/about", ""),
+            (5, "http://c.com/de/2", link % "/about"), (6, "http://c.com/about", ""), (7, "http://c.com/in/x", '<meta http-equiv="refresh" content="0; url=../about">')]
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "block", 6: "block", 7: "block"}
+
+
+def test_links_resolve_as_in_the_standard_library(spark):
+    links = ["g", "./g", "g/", "/g", "//h.org/x", "?y", "g?y", "", ".", "./", "..", "../", "../g", "../..", "../../g", "../../../g", "/./g", "/../g", "./../g", "g/./h", "g/../h", "http://h.org/a/../b"]
+    base = "http://a.org/b/c/d?q"
+    rows = spark.createDataFrame([(base, x) for x in links], "base string, link string")
+    assert {r.link: r.got for r in rows.withColumn("got", resolved(rows.link, rows.base)).collect()} == {x: urljoin(base, x) for x in links[:-1]} | {links[-1]: "http://h.org/b"}
+    texts = {"a&amp;b": "a&b", "&#47;x&#x2F;": "/x/", "&eacute;&#128512;": "é😀", "a&b=1;c&nope;": "a&b=1;c&nope;", "&amp;amp;": "&amp;", "none": "none"}
+    rows = spark.createDataFrame([(x,) for x in texts], "text string")
+    assert {r.text: r.got for r in rows.withColumn("got", decoded(rows.text)).collect()} == texts
