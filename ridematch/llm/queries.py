@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridematch.llm import decontamination, html_text, licenses, line_dedup, mixing, ngram_join, pii, quality_model, quality_rules, url_filter
+from ridematch.llm import decontamination, html_text, licenses, line_dedup, merkle, mixing, ngram_join, pii, quality_model, quality_rules, simhash, url_filter, vector_codes
 from ridematch.sources.tables import table_path
 
 
@@ -63,3 +63,19 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     path = F.concat(F.coalesce("source", F.lit("")), F.lit("/"), F.col("doc_id").cast("string"))
     found = licenses.scan_licenses(documents.select(F.col("doc_id").alias("id"), path.alias("path"), "text"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short code and coding error of every embedding."""
+    return vector_codes.compress_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether the proof notices lost line breaks."""
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    return merkle.manifest(documents, merkle.without_line_breaks(documents))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and its group of similar fingerprints."""
+    return simhash.similar_fingerprints(spark.read.parquet(table_path(data_dir, "documents")))
