@@ -8,11 +8,14 @@ schemas, and leave physical planning to Spark.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridematch.operators import dimensions, driver_state, maps, matching, messages, routing, spatial, trips
+from ridematch.operators import backtest, dimensions, driver_state, maps, matching, messages, routing, sharing, spatial, trips
+from ridematch.session import checkpoint_dir
+from ridematch.sources.sinks import write_table
 from ridematch.sources.tables import read_table
 
 # Moment the as-of state is rebuilt for by default (UTC).
@@ -158,6 +161,25 @@ def match_rides_active_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_run(spark, data_dir, active_only=True).matches
 
 
+def _assigned(run: matching.MatchRun, seats: int) -> DataFrame:
+    """Write the assignments table into a new folder and read it back."""
+    spark = run.requests.sparkSession
+    path = f"{checkpoint_dir(spark)}/assignments-{uuid.uuid4()}"
+    write_table(sharing.assign_seats(run.detours, run.requests, seats), path)
+    return spark.read.parquet(path).select("trip_id", "driver_trip_id", "rank", "seat", "detour_s")
+
+
+def assign_shared_rides(spark: SparkSession, data_dir: str, seats: int = sharing.SEATS) -> DataFrame:
+    """Requests seated in order of time, each with the least detour among drivers that have a seat left."""
+    return _assigned(match_run(spark, data_dir), seats)
+
+
+def plan_shared_routes(spark: SparkSession, data_dir: str, seats: int = sharing.SEATS) -> DataFrame:
+    """Each driver's cheapest order of pickups and drop-offs for all the riders assigned to it."""
+    run = match_run(spark, data_dir)
+    return sharing.plan_routes(_assigned(run, seats), run.leg_costs, routing.directed_arcs(run.ways))
+
+
 def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests without a match and why: no driver to offer, or no road route."""
     return match_run(spark, data_dir).unmatched
@@ -239,7 +261,7 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trips_with_ids(spark: SparkSession, data_dir: str, role: str = "drive", contains: str | None = None) -> DataFrame:
     lines, cab_types, zones = _trip_inputs(spark, data_dir, contains)
-    clean = trips.clean_trips_with_pickup(lines, cab_types, zones)
+    clean = trips.clean_trips_with_times(lines, cab_types, zones)
     return trips.assign_trip_ids(clean, role)
 
 
@@ -270,6 +292,14 @@ def publish_ride_requests(spark: SparkSession, data_dir: str, contains: str = "/
     return messages.encode_requests(ids)
 
 
+def backtest_shared_rides(spark: SparkSession, data_dir: str, riders: str = "/green/", drivers: str = "/yellow/") -> DataFrame:
+    """Driving time each archived rider trip had saved by sharing a taxi then under way."""
+    def timed(contains: str) -> DataFrame:
+        return backtest.timed_trips(trips.clean_trips_with_times(*_trip_inputs(spark, data_dir, contains))).persist()
+
+    return backtest.shared_savings(timed(riders), timed(drivers), _read(spark, data_dir, "ways"))
+
+
 def rename_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone table with name overrides applied."""
     return dimensions.rename_areas(_read(spark, data_dir, "taxi_zones"), _read(spark, data_dir, "zone_renames"))
