@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridematch.operators import backtest, dimensions, driver_state, maps, matching, messages, routing, sharing, spatial, trips
 from ridematch.session import checkpoint_dir
-from ridematch.sources.sinks import write_table
+from ridematch.sources.sinks import write_table, write_topic
 from ridematch.sources.tables import read_table
 
 # Moment the as-of state is rebuilt for by default (UTC).
@@ -280,16 +280,22 @@ def trips_to_events(spark: SparkSession, data_dir: str, role: str = "drive") ->
     return trips.trips_to_events(_trips_with_ids(spark, data_dir, role), role)
 
 
+def _published(rows: DataFrame, topic: str) -> DataFrame:
+    """Write messages to a new topic folder and return them; making them again costs less than keeping them."""
+    write_topic(rows, topic, f"{checkpoint_dir(rows.sparkSession)}/topics/{topic}-{uuid.uuid4()}")
+    return rows
+
+
 def publish_driver_events(spark: SparkSession, data_dir: str, contains: str = "/yellow/") -> DataFrame:
     """Keyed 8-field driver messages of every driver trip; ``seq`` is the send order per trip."""
     events = trips.trips_to_events(_trips_with_ids(spark, data_dir, "drive", contains), "drive")
-    return events.select(F.col("trip_id").alias("key"), "seq", messages.driver_message_value().alias("value"))
+    return _published(events.select(F.col("trip_id").alias("key"), "seq", messages.driver_message_value().alias("value")), "driver-locations")
 
 
 def publish_ride_requests(spark: SparkSession, data_dir: str, contains: str = "/green/") -> DataFrame:
     """One keyed 6-field request message per rider trip."""
     ids = _trips_with_ids(spark, data_dir, "ride", contains)
-    return messages.encode_requests(ids)
+    return _published(messages.encode_requests(ids), "ride-requests")
 
 
 def backtest_shared_rides(spark: SparkSession, data_dir: str, riders: str = "/green/", drivers: str = "/yellow/") -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from ridematch.operators import dimensions, driver_state, maps, matching, messages, routing, spatial, trips
 from ridematch.plans.jobs import ZONE_TRAVEL_TIMES_SQL
+from ridematch.streaming.zones import ZONE_COUNTS_SQL
 
 _EVENTS = messages.DECODED_DRIVER_EVENTS_SQL
 _STATE = driver_state.driver_state_sql(_EVENTS)
@@ -34,6 +35,7 @@ ORACLES: dict[str, str] = {
         f"SELECT * FROM ({_EVENTS}) WHERE ts <= TIMESTAMPTZ '2026-05-04 18:00:00+00'"
     ),
     "driver_state_stream": _STATE,
+    "zone_supply_demand": ZONE_COUNTS_SQL,
     "directed_arcs": routing.DIRECTED_ARCS_SQL,
     "shortlist": spatial.shortlist_sql(_REQUESTS, _STATE),
     "snap_to_road": spatial.snap_sql(spatial.TRIP_ENDPOINTS_SQL, f"state AS ({_STATE}), requests AS ({_REQUESTS}),"),

@@ -23,6 +23,7 @@ CASES = {
     "rebuild_driver_state": (jobs.rebuild_driver_state, ["trip_id"]),
     "driver_state_as_of": (jobs.driver_state_as_of, ["trip_id"]),
     "driver_state_stream": (streams.driver_state_stream, ["trip_id"]),
+    "zone_supply_demand": (streams.zone_supply_demand, ["window_start", "zone_id"]),
     "directed_arcs": (jobs.directed_arcs, ["gid", "forward"]),
     "shortlist": (jobs.shortlist, ["trip_id", "rank"]),
     "snap_to_road": (jobs.snap_to_road, ["lon", "lat"]),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from ridematch.operators.messages import decode_driver_events
 from ridematch.sources.sinks import write_topic
 from ridematch.streaming import driver_state as live
 
@@ -30,3 +31,15 @@ def test_written_messages_reach_the_state_in_order(spark):
         q.awaitTermination()
     state = {r.trip_id: r.status for r in live.read_driver_state(spark, out).collect()}
     assert state == {k: "Closed" for k in sent}
+
+
+def test_appended_messages_keep_their_own_offsets(spark):
+    # Positions made up for the test, sent in two goes to the same folder.
+    folder = os.path.join(tempfile.mkdtemp(prefix="topic-test-"), "topic")
+    for part in range(2):
+        rows = [(f"drive:{n}" if n % 5 else None, f"drive:{n};1;1;{part + 1}.5;1;2;2;In Progress") for n in range(1, 41)]
+        write_topic(spark.createDataFrame(rows, "key string, value string"), "driver-locations", folder, partitions=4)
+    landed = spark.read.parquet(folder)
+    assert decode_driver_events(landed).count() == landed.count() == 80
+    ends = {r.partition: r.asDict() for r in landed.selectExpr("partition", "offset").groupBy("partition").agg({"offset": "max", "partition": "count"}).collect()}
+    assert all(r["max(offset)"] + 1 == r["count(partition)"] for r in ends.values())
