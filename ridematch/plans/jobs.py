@@ -21,6 +21,8 @@ from ridematch.sources.tables import read_table
 # Moment the as-of state is rebuilt for by default (UTC).
 DEFAULT_AS_OF = dt.datetime(2026, 5, 4, 18, 0, 0, tzinfo=dt.timezone.utc)
 
+TOPIC_PARTITIONS = 12
+
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
@@ -280,16 +282,18 @@ def trips_to_events(spark: SparkSession, data_dir: str, role: str = "drive") ->
     return trips.trips_to_events(_trips_with_ids(spark, data_dir, role), role)
 
 
-def _published(rows: DataFrame, topic: str) -> DataFrame:
+def _published(rows: DataFrame, topic: str, **how) -> DataFrame:
     """Write messages to a new topic folder and return them; making them again costs less than keeping them."""
-    write_topic(rows, topic, f"{checkpoint_dir(rows.sparkSession)}/topics/{topic}-{uuid.uuid4()}")
+    write_topic(rows, topic, f"{checkpoint_dir(rows.sparkSession)}/topics/{topic}-{uuid.uuid4()}", **how)
     return rows
 
 
 def publish_driver_events(spark: SparkSession, data_dir: str, contains: str = "/yellow/") -> DataFrame:
     """Keyed 8-field driver messages of every driver trip; ``seq`` is the send order per trip."""
-    events = trips.trips_to_events(_trips_with_ids(spark, data_dir, "drive", contains), "drive")
-    return _published(events.select(F.col("trip_id").alias("key"), "seq", messages.driver_message_value().alias("value")), "driver-locations")
+    # Dealing out the trips instead of their many events leaves each trip's events together and in order.
+    ids = _trips_with_ids(spark, data_dir, "drive", contains).repartition(TOPIC_PARTITIONS, "trip_id")
+    events = trips.trips_to_events(ids, "drive").select(F.col("trip_id").alias("key"), "seq", messages.driver_message_value().alias("value"))
+    return _published(events, "driver-locations", partitions=TOPIC_PARTITIONS, in_order=True)
 
 
 def publish_ride_requests(spark: SparkSession, data_dir: str, contains: str = "/green/") -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
 from ridematch.operators.messages import decode_driver_events
+from ridematch.plans import jobs
 from ridematch.sources.sinks import write_topic
 from ridematch.streaming import driver_state as live
 
@@ -43,3 +45,15 @@ def test_appended_messages_keep_their_own_offsets(spark):
     assert decode_driver_events(landed).count() == landed.count() == 80
     ends = {r.partition: r.asDict() for r in landed.selectExpr("partition", "offset").groupBy("partition").agg({"offset": "max", "partition": "count"}).collect()}
     assert all(r["max(offset)"] + 1 == r["count(partition)"] for r in ends.values())
+
+
+def test_published_events_lie_in_sending_order(spark, data_root):
+    messages = jobs.publish_driver_events(spark, os.path.join(data_root, "sf0.001"))
+    folder = max(glob.glob(os.path.join(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "topics", "driver-locations-*")), key=os.path.getmtime)
+    sent = {}
+    for r in spark.read.parquet(folder).orderBy("partition", "offset").collect():
+        sent.setdefault(r.key, []).append(r.value)
+    want = {}
+    for r in messages.orderBy("key", "seq").collect():
+        want.setdefault(r.key, []).append(r.value)
+    assert sent == want
