@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # "12", " -73.9 ", ".5", "1e-3". Words such as "nan" or "inf" do not match.
 DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 
+CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
 
 def split_fields(text: Column, sep: str) -> Column:
     """Split on every ``sep`` (a literal character), keeping empty and trailing fields."""
@@ -58,3 +60,9 @@ def first_problem(problems: list[Column]) -> Column:
 def number_text(value: Column) -> Column:
     """Decimal text of a double that parses back to the same double; NULL stays empty."""
     return F.coalesce(value.cast("string"), F.lit(""))
+
+
+def clock_seconds(text: Column) -> Column:
+    """Seconds since 1970 of a ``yyyy-MM-dd HH:mm:ss`` text, whatever the session's time zone; null if it isn't one."""
+    time = F.when(text.rlike(CLOCK_PATTERN), text).try_cast("timestamp_ntz")
+    return F.unix_date(time.cast("date")).cast("long") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)

@@ -332,136 +332,6 @@ SELECT gid, false AS forward, target AS src, source AS dst, reverse_cost_s AS co
 """
 
 
-# --- strongly connected components ---------------------------------------------------------
-
-
-def _reverse_adjacency(g: RoadGraph) -> list:
-    """Incoming neighbour lists of the broadcast graph."""
-    n = len(g.vertex_ids)
-    tails = np.repeat(np.arange(n), np.diff(g.indptr))
-    order = np.argsort(g.nbr, kind="stable")
-    heads = g.nbr[order]
-    src = tails[order]
-    ptr = np.concatenate([[0], np.cumsum(np.bincount(heads, minlength=n))])
-    src_list = src.tolist()
-    return [src_list[ptr[i]:ptr[i + 1]] for i in range(n)]
-
-
-def _forward_lists(g: RoadGraph) -> list:
-    ptr = g.indptr.tolist()
-    nbr = g.nbr.tolist()
-    return [nbr[ptr[i]:ptr[i + 1]] for i in range(len(ptr) - 1)]
-
-
-def strongly_connected_components(arcs: DataFrame, vertices: DataFrame, graph=None, tasks: int | None = None,
-                                  max_rounds: int = 10_000,
-                                  max_broadcast_arcs: int = DEFAULT_MAX_BROADCAST_ARCS) -> DataFrame:
-    """Strongly connected components: one row per vertex with the smallest vertex id of its
-    component and the component's size.
-
-    Forward-backward colouring over the broadcast graph. Each round, every remaining vertex
-    gets the smallest remaining vertex id that reaches it (sweeps from disjoint ranges of
-    sources run as separate tasks, a vertex keeping the least colour over tasks). A vertex
-    whose colour is itself is a root; the vertices of its colour that reach it back form its
-    component (one backward sweep per root, roots spread over tasks). Components found leave
-    the graph and the next round colours the rest. Vertices without arcs are components of one.
-    """
-    spark = arcs.sparkSession
-    bc = graph if graph is not None else broadcast_graph(spark, arcs, max_broadcast_arcs)
-    if bc is None:
-        raise ValueError("road graph exceeds the broadcast limit")
-    g: RoadGraph = bc.value
-    n = len(g.vertex_ids)
-    tasks = tasks or max(spark.sparkContext.defaultParallelism, 1)
-    remaining = np.ones(n, dtype=bool)
-    component = np.full(n, -1, dtype=np.int64)
-    rounds = 0
-    while remaining.any():
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("component search did not finish within max_rounds")
-        live = spark.sparkContext.broadcast(remaining)
-        colour = _colour(spark, bc, live, tasks, n)
-        paint = spark.sparkContext.broadcast(colour)
-        members = _backward(spark, bc, live, paint, tasks)
-        component[members[:, 0]] = members[:, 1]
-        remaining[members[:, 0]] = False
-        live.unpersist()
-        paint.unpersist()
-    ids = g.vertex_ids
-    found = spark.createDataFrame(
-        pd.DataFrame({"vertex": ids, "component": ids[component]}), "vertex long, component long"
-    )
-    everything = vertices.select(F.col("vertex").cast("long")).distinct().join(found, "vertex", "left")
-    everything = everything.withColumn("component", F.coalesce("component", "vertex"))
-    sizes = everything.groupBy("component").agg(F.count("*").alias("size"))
-    return everything.join(sizes, "component").select("vertex", "component", "size")
-
-
-def _colour(spark: SparkSession, bc, live, tasks: int, n: int) -> np.ndarray:
-    """Smallest remaining source reaching each remaining vertex (n for unreached)."""
-    bounds = np.linspace(0, n, tasks + 1).astype(int).tolist()
-    ranges = spark.createDataFrame([(bounds[i], bounds[i + 1]) for i in range(tasks)], "lo long, hi long")
-
-    def sweep(batches):
-        g: RoadGraph = bc.value
-        fwd = _forward_lists(g)
-        alive = live.value
-        for pdf in batches:
-            for lo, hi in zip(pdf["lo"].tolist(), pdf["hi"].tolist()):
-                mark = {}
-                for s in range(lo, hi):
-                    if not alive[s] or s in mark:
-                        continue
-                    mark[s] = s
-                    stack = [s]
-                    while stack:
-                        u = stack.pop()
-                        for v in fwd[u]:
-                            if alive[v] and v not in mark:
-                                mark[v] = s
-                                stack.append(v)
-                yield pd.DataFrame({"v": list(mark.keys()), "c": list(mark.values())}, dtype="int64")
-
-    colours = ranges.repartition(tasks).mapInPandas(sweep, "v long, c long").groupBy("v").agg(F.min("c").alias("c"))
-    out = np.full(n, n, dtype=np.int64)
-    pdf = colours.toPandas()
-    out[pdf["v"].to_numpy()] = pdf["c"].to_numpy()
-    return out
-
-
-def _backward(spark: SparkSession, bc, live, paint, tasks: int) -> np.ndarray:
-    """(vertex, root) for every vertex that reaches a root within the root's colour."""
-    colour = paint.value
-    roots = np.nonzero((colour == np.arange(len(colour))) & live.value)[0]
-    chunks = [c.tolist() for c in np.array_split(roots, max(min(tasks, len(roots)), 1))]
-    frame = spark.createDataFrame([(c,) for c in chunks if c], "roots array<long>")
-
-    def sweep(batches):
-        g: RoadGraph = bc.value
-        back = _reverse_adjacency(g)
-        alive = live.value
-        col = paint.value
-        for pdf in batches:
-            for rs in pdf["roots"].tolist():
-                vs, cs = [], []
-                for r in rs:
-                    seen = {r}
-                    stack = [r]
-                    while stack:
-                        u = stack.pop()
-                        for w in back[u]:
-                            if alive[w] and col[w] == r and w not in seen:
-                                seen.add(w)
-                                stack.append(w)
-                    vs.extend(seen)
-                    cs.extend([r] * len(seen))
-                yield pd.DataFrame({"v": vs, "r": cs}, dtype="int64")
-
-    pdf = frame.repartition(max(len(chunks), 1)).mapInPandas(sweep, "v long, r long").toPandas()
-    return pdf[["v", "r"]].to_numpy(dtype=np.int64).reshape(-1, 2)
-
-
 def least_costs_sql(sources_sql: str) -> str:
     """Named input ``dist(src, node, d)``: least costs from every source (recursive relaxation).
 

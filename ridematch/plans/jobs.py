@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridematch.operators import backtest, dimensions, driver_state, maps, matching, messages, routing, sharing, spatial, trips
-from ridematch.session import checkpoint_dir
+from ridematch.functions.parsing import clock_seconds
+from ridematch.operators import backtest, components, dimensions, driver_state, maps, matching, medians, messages, routing, sharing, spatial, trips
+from ridematch.session import checkpoint_dir, reliable_checkpoint
 from ridematch.sources.sinks import write_table, write_topic
 from ridematch.sources.tables import read_table
 
@@ -140,7 +141,14 @@ def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strongly connected components of the road graph: islands and one-way traps."""
     ways = _read(spark, data_dir, "ways")
     vertices = ways.select(F.col("source").alias("vertex")).unionByName(ways.select(F.col("target").alias("vertex")))
-    return routing.strongly_connected_components(routing.directed_arcs(ways), vertices)
+    return components.strongly_connected_components(routing.directed_arcs(ways), vertices)
+
+
+def road_components_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, extent and links of every strongly connected component of the road graph."""
+    ways = _read(spark, data_dir, "ways")
+    found = reliable_checkpoint(road_components(spark, data_dir))
+    return components.summarise_components(found, routing.directed_arcs(ways), ways)
 
 
 def leg_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,6 +257,13 @@ def clean_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.clean_trip_files(lines, cab_types, zones)
 
 
+def trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed trips of both fleets to one table, by fleet, and read it back."""
+    path = f"{checkpoint_dir(spark)}/trips-{uuid.uuid4()}"
+    write_table(trips.trips_table(*_trip_inputs(spark, data_dir), rename_areas(spark, data_dir)), path, partition_by=["fleet"])
+    return spark.read.parquet(path).select(*trips.TRIPS_COLUMNS)
+
+
 def trip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip-file data line that cleaning rejects, with the reason."""
     lines, _, zones = _trip_inputs(spark, data_dir)
@@ -395,10 +410,8 @@ FROM zn a CROSS JOIN zn b LEFT JOIN dist ON dist.src = a.node AND dist.node = b.
 """
 
 
-def trip_road_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean historical trip snapped to the road graph with its least road travel time."""
-    clean = clean_trip_files(spark, data_dir).select("file_path", "line_no", "start_lon", "start_lat", "end_lon", "end_lat")
-    ways = _read(spark, data_dir, "ways")
+def _with_road_costs(clean: DataFrame, ways: DataFrame) -> DataFrame:
+    """Trips with the road vertices of their ends and the least travel time between them."""
     pts = clean.select(F.col("start_lon").alias("lon"), F.col("start_lat").alias("lat")).unionByName(
         clean.select(F.col("end_lon").alias("lon"), F.col("end_lat").alias("lat"))
     )
@@ -411,7 +424,22 @@ def trip_road_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     costs = routing.shortest_costs(pairs, routing.directed_arcs(ways))
     out = with_nodes.join(costs.withColumnRenamed("src", "from_node").withColumnRenamed("dst", "to_node"), ["from_node", "to_node"], "left")
-    return out.select(
-        "file_path", "line_no", "from_node", "to_node",
-        F.when(F.col("from_node") == F.col("to_node"), F.lit(0.0)).otherwise(F.col("cost")).alias("cost_s"),
-    )
+    return out.withColumn("cost_s", F.when(F.col("from_node") == F.col("to_node"), F.lit(0.0)).otherwise(F.col("cost")))
+
+
+def trip_road_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean historical trip snapped to the road graph with its least road travel time."""
+    clean = clean_trip_files(spark, data_dir).select("file_path", "line_no", "start_lon", "start_lat", "end_lon", "end_lat")
+    return _with_road_costs(clean, _read(spark, data_dir, "ways")).select("file_path", "line_no", "from_node", "to_node", "cost_s")
+
+
+def calibrate_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median of real duration over road travel time for each weekday (1 is Monday) and hour of pickup."""
+    clean = trips.clean_trips_with_times(*_trip_inputs(spark, data_dir)).filter(~F.col("from_zone"))
+    since, until = (clock_seconds(F.col(f"{end}_text")) for end in ("pickup", "dropoff"))
+    timed = clean.select("start_lon", "start_lat", "end_lon", "end_lat", since.alias("since"), (until - since).alias("seconds")).filter("seconds > 0")
+    costed = _with_road_costs(reliable_checkpoint(timed), _read(spark, data_dir, "ways")).filter("cost_s > 0")
+    hours = F.floor(F.col("since") / 3600)
+    # 1970 began on a Thursday.
+    ratios = costed.select((F.pmod(F.floor(hours / 24) + 3, F.lit(7)) + 1).cast("int").alias("weekday"), F.pmod(hours, F.lit(24)).cast("int").alias("hour"), (F.col("seconds") / F.col("cost_s")).alias("ratio"))
+    return medians.exact_medians(reliable_checkpoint(ratios), ["weekday", "hour"], "ratio").toDF("weekday", "hour", "trips", "factor")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime coalescing and
@@ -49,6 +51,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` beside the checkpoints and read it back.
+
+    Long loops need this form: a checkpoint keeps what Spark knows about its columns, and that
+    doubles each time a table is joined with itself.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_limit_rows(spark: SparkSession, default: int = 2_000_000) -> int:
     """Row bound below which a dimension-like side is broadcast (``ridematch.broadcastRows``)."""
     return int(spark.conf.get("ridematch.broadcastRows", str(default)))

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ridematch.functions.parsing import clock_seconds
 from ridematch.operators import backtest
 from ridematch.plans import jobs
 
@@ -59,7 +60,7 @@ def test_clock_does_not_depend_on_the_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        assert [r[0] for r in rows.select(backtest.clock_seconds(F.col("t"))).collect()] == [86401, 1457836200, None, None, None, None, None]
+        assert [r[0] for r in rows.select(clock_seconds(F.col("t"))).collect()] == [86401, 1457836200, None, None, None, None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
 

@@ -78,14 +78,7 @@ def test_snap_takes_the_nearest_edges_source(spark, ways):
     assert got[(50.0, 50.0)] == (5, 5)
 
 
-def test_strongly_connected_components(spark, ways):
-    vertices = ways.select(F.col("source").alias("vertex")).unionByName(ways.select(F.col("target").alias("vertex")))
-    got = {r.vertex: (r.component, r.size) for r in routing.strongly_connected_components(
-        routing.directed_arcs(ways), vertices, tasks=3).collect()}
-    assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 2), 6: (5, 2), 7: (7, 1)}
-
-
-def test_components_of_arcs(spark, ways):
+def test_closed_directions_give_no_arcs(spark, ways):
     arcs = routing.directed_arcs(ways)
     assert arcs.filter(F.col("cost") < 0).count() == 0
     assert arcs.count() == 10
