@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ridematch.functions.parsing import clock_seconds
 from ridematch.operators import backtest, components, dimensions, driver_state, maps, matching, medians, messages, routing, sharing, spatial, trips
-from ridematch.session import checkpoint_dir, reliable_checkpoint
+from ridematch.session import checkpoint_dir, reliable_checkpoint, stored_table
+from ridematch.sources import osm
 from ridematch.sources.sinks import write_table, write_topic
 from ridematch.sources.tables import read_table
 
@@ -354,8 +355,19 @@ def clip_map_ways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clipped nodes and ways assigned to four quadrant tiles."""
-    return maps.split_map_tiles(clip_map_nodes(spark, data_dir), clip_map_ways(spark, data_dir))
+    """Clipped nodes and ways assigned to four quadrant tiles, each written to its own folder."""
+    nodes, ways = clip_map_nodes(spark, data_dir), clip_map_ways(spark, data_dir)
+    tiles = stored_table(maps.split_map_tiles(nodes, ways))
+    maps.write_tiles(tiles, nodes, ways, f"{checkpoint_dir(spark)}/tiles-{uuid.uuid4()}")
+    return tiles
+
+
+def export_map_xml(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The clipped map's elements as OpenStreetMap XML, also written as files for each tile under ``path``."""
+    tiles = maps.split_map_tiles(clip_map_nodes(spark, data_dir), clip_map_ways(spark, data_dir))
+    elements = stored_table(osm.tile_elements(tiles, merge_extract_nodes(spark, data_dir), merge_extract_ways(spark, data_dir)))
+    osm.write_osm_xml(elements, path or f"{checkpoint_dir(spark)}/map-xml-{uuid.uuid4()}")
+    return elements
 
 
 def dangling_way_refs(spark: SparkSession, data_dir: str) -> DataFrame:
