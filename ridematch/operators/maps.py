@@ -20,6 +20,7 @@ TILE_SPLIT = {"lon": -74.543049, "lat": 40.611474}
 # oneway tag values, trimmed and lower-cased, that close the reverse or the forward direction.
 ONEWAY_FORWARD = ("yes", "true", "1")
 ONEWAY_REVERSE = ("-1",)
+ROAD_KEY = ["way_id", "seq"]
 
 
 def _latest_version(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -135,7 +136,7 @@ def road_edges(clipped_ways: DataFrame, clipped_nodes: DataFrame, speeds: DataFr
     edges = segs.groupBy("way_id", "seq").agg(
         F.min_by("ref", "idx").alias("source"),
         F.max_by("next_ref", "idx").alias("target"),
-        F.array_sort(F.collect_list(F.struct("idx", "seg_m", "lon", "lat", "next_lon", "next_lat"))).alias("pts"),
+        F.array_sort(F.collect_list(F.struct("idx", "seg_m", "lon", "lat", "next_lon", "next_lat", "next_ref"))).alias("pts"),
     )
     # Sum segment lengths in travel order, so the total does not depend on task order.
     edges = edges.withColumn("length_m", F.aggregate("pts", F.lit(0.0), lambda acc, p: acc + p["seg_m"]))
@@ -151,10 +152,35 @@ def road_edges(clipped_ways: DataFrame, clipped_nodes: DataFrame, speeds: DataFr
         "way_id", F.col("seq").cast("int").alias("seq"), "source", "target", "highway", "length_m",
         F.when(reverse_only, F.lit(-1.0)).otherwise(t).alias("cost_s"),
         F.when(forward_only, F.lit(-1.0)).otherwise(t).alias("reverse_cost_s"),
-        geom.alias("geom"),
+        geom.alias("geom"), F.concat(F.array("source"), F.col("pts.next_ref")).alias("nodes"),
     )
 
 
+def road_map(nodes: DataFrame, ways: DataFrame, speeds: DataFrame) -> DataFrame:
+    """Road edges of one delivery of map extracts: merged, clipped to the service box and cut."""
+    clipped = clip_nodes(merge_extract_nodes(nodes))
+    return road_edges(clip_ways(merge_extract_ways(ways), clipped), clipped, speeds)
+
+
+def road_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Edges that differ between two road maps, as ``change`` and the new edge, or the old one if it was removed.
+
+    An edge has changed if its nodes, their positions, its class or its open directions have.
+    """
+    what = F.struct("nodes", "geom", "highway", F.col("cost_s") >= 0, F.col("reverse_cost_s") >= 0)
+    columns = [c for c in new.columns if c not in ROAD_KEY]
+    before, after = (edges.select(*ROAD_KEY, what.alias(f"{side}_what"), F.struct(*columns).alias(side)) for edges, side in ((old, "old"), (new, "new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.col("old_what") != F.col("new_what"), "changed")
+    found = before.join(after, ROAD_KEY, "full").select(*ROAD_KEY, change.alias("change"), F.coalesce("new", "old").alias("edge"))
+    return found.filter(F.col("change").isNotNull()).select(*ROAD_KEY, "change", "edge.*")
+
+
+def with_changes(old: DataFrame, changes: DataFrame) -> DataFrame:
+    """The road map that ``changes`` make of ``old``."""
+    kept = old.join(changes.select(*ROAD_KEY), ROAD_KEY, "left_anti")
+    return kept.unionByName(changes.filter(F.col("change") != "removed").drop("change"))
+
+
 def road_table(edges: DataFrame) -> DataFrame:
     """Routable edge table with a unique edge id ``gid`` derived from (way_id, seq).
 

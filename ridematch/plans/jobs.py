@@ -378,7 +378,18 @@ def dangling_way_refs(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_road_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roads cut at junctions into costed directed edges (without shapes)."""
     edges = maps.road_edges(clip_map_ways(spark, data_dir), clip_map_nodes(spark, data_dir), _read(spark, data_dir, "road_speeds"))
-    return edges.drop("geom")
+    return edges.drop("geom", "nodes")
+
+
+def update_road_map(old: DataFrame, new: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the old road map with all changes of a new one applied, and return the changes.
+
+    Both maps come from :func:`ridematch.operators.maps.road_map`, one for each delivery of the extracts.
+    """
+    old = stored_table(old)
+    changes = stored_table(maps.road_changes(old, new))
+    write_table(maps.with_changes(old, changes), path or f"{checkpoint_dir(old.sparkSession)}/road-map-{uuid.uuid4()}")
+    return changes.select("way_id", "seq", "change", "source", "target", "highway", "length_m", "cost_s", "reverse_cost_s")
 
 
 def road_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ridematch.operators import maps, routing
-from ridematch.schemas import ROAD_SPEEDS
+from ridematch.schemas import OSM_NODES, OSM_WAYS, ROAD_SPEEDS
 from ridematch.sources import osm, sinks
 
 # A made-up three-junction map for the test: a two-way street 1-2-3 with a shape node, and a
@@ -59,3 +59,19 @@ def test_feed_is_one_json_array_newest_first(spark):
     assert [d["driver_start_long"] for d in doc] == [3.0, 2.0, 1.0]
     assert set(doc[0]) == set(sinks.FEED_COORDINATES)
     assert feed.select(F.count("*")).first()[0] == 3
+
+
+def test_changes_between_two_road_maps(spark):
+    # A made-up street whose middle node moves, one that closes a direction, one that goes and one that is new.
+    def road_map(middle, oneway, ways):
+        nodes = spark.createDataFrame([(i, -73.9 + i / 100, middle if i == 2 else 40.7, 1, None, "x") for i in range(1, 8)], OSM_NODES)
+        tags = {10: [("highway", "primary")], 11: [("highway", "primary"), ("oneway", oneway)]}
+        rows = [(i, refs, tags.get(i, tags[10]), 1, "x") for i, refs in ways.items()]
+        return maps.road_map(nodes, spark.createDataFrame(rows, OSM_WAYS), spark.createDataFrame([("primary", 48.0)], ROAD_SPEEDS))
+
+    old = road_map(40.7, "no", {10: [1, 2, 3], 11: [3, 4], 12: [4, 5], 14: [6, 7]})
+    new = road_map(40.71, "yes", {10: [1, 2, 3], 11: [3, 4], 13: [4, 5], 14: [6, 7]})
+    changes = maps.road_changes(old, new)
+    assert {(r.way_id, r.seq): r.change for r in changes.collect()} == {(10, 0): "changed", (11, 0): "changed", (12, 0): "removed", (13, 0): "added"}
+    assert sorted(maps.with_changes(old, changes).collect()) == sorted(new.collect())
+    assert maps.road_changes(new, new).count() == 0
