@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridematch.functions.parsing import clock_seconds
-from ridematch.operators import backtest, components, dimensions, driver_state, maps, matching, medians, messages, routing, sharing, spatial, trips
+from ridematch.operators import backtest, components, dimensions, driver_state, forecast, maps, matching, medians, messages, routing, sharing, spatial, trips
 from ridematch.session import checkpoint_dir, reliable_checkpoint, stored_table
 from ridematch.sources import osm
 from ridematch.sources.sinks import write_table, write_topic
@@ -24,6 +24,8 @@ from ridematch.sources.tables import read_table
 DEFAULT_AS_OF = dt.datetime(2026, 5, 4, 18, 0, 0, tzinfo=dt.timezone.utc)
 
 TOPIC_PARTITIONS = 12
+# First hour of the month that pickups are forecast for by default (UTC).
+FORECAST_START = dt.datetime(2016, 12, 1, tzinfo=dt.timezone.utc)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -265,6 +267,13 @@ def trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*trips.TRIPS_COLUMNS)
 
 
+def forecast_pickups(spark: SparkSession, data_dir: str, start: dt.datetime = FORECAST_START) -> DataFrame:
+    """Expected and real pickups of every taxi zone for each hour of the month from ``start``."""
+    clean = trips.clean_trips_with_times(*_trip_inputs(spark, data_dir))
+    pickups = clean.select(F.col("pickup_zone_id").alias("zone_id"), clock_seconds(F.col("pickup_text")).alias("at")).dropna()
+    return forecast.forecast_pickups(pickups, _read(spark, data_dir, "taxi_zones"), start)
+
+
 def trip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip-file data line that cleaning rejects, with the reason."""
     lines, _, zones = _trip_inputs(spark, data_dir)
