@@ -30,41 +30,6 @@ def haversine_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Colum
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
-def point_struct(lon: Column, lat: Column) -> Column:
-    return F.struct(lon.alias("lon"), lat.alias("lat"))
-
-
-def _segment_distance(px: Column, py: Column, a: Column, b: Column) -> Column:
-    """Distance from p to segment a-b, the projection clamped to the segment's ends."""
-    dx = b["lon"] - a["lon"]
-    dy = b["lat"] - a["lat"]
-    len2 = dx * dx + dy * dy
-    t = ((px - a["lon"]) * dx + (py - a["lat"]) * dy) / len2
-    tc = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t))
-    on_segment = planar_distance(px, py, a["lon"] + tc * dx, a["lat"] + tc * dy)
-    return F.when(len2 == 0, planar_distance(px, py, a["lon"], a["lat"])).otherwise(on_segment)
-
-
-def line_distance(px: Column, py: Column, geom: Column) -> Column:
-    """Planar distance from point p to a road shape: the least distance to any of its segments.
-
-    A one-point shape, or a segment of two equal points, counts as that point.
-    """
-    n = F.size(geom)
-    pairs = F.arrays_zip(F.slice(geom, 1, n - 1).alias("a"), F.slice(geom, 2, n - 1).alias("b"))
-    segs = F.array_min(F.transform(pairs, lambda s: _segment_distance(px, py, s["a"], s["b"])))
-    single = planar_distance(px, py, F.get(geom, 0)["lon"], F.get(geom, 0)["lat"])
-    return F.when(n == 1, single).when(n >= 2, segs)
-
-
-def shape_length_m(geom: Column) -> Column:
-    """Haversine length in metres of a shape, summed over consecutive points."""
-    n = F.size(geom)
-    pairs = F.arrays_zip(F.slice(geom, 1, n - 1).alias("a"), F.slice(geom, 2, n - 1).alias("b"))
-    legs = F.transform(pairs, lambda s: haversine_m(s["a"]["lon"], s["a"]["lat"], s["b"]["lon"], s["b"]["lat"]))
-    return F.when(n >= 2, F.aggregate(legs, F.lit(0.0), lambda acc, x: acc + x)).otherwise(F.lit(0.0))
-
-
 def wkt_point(lon: Column, lat: Column, srid: int = 4326) -> Column:
     """Extended WKT point text ``SRID=4326;POINT(lon lat)``, longitude first."""
     return F.concat(F.lit(f"SRID={srid};POINT("), lon.cast("string"), F.lit(" "), lat.cast("string"), F.lit(")"))
@@ -75,4 +40,4 @@ def parse_wkt_point(text: Column) -> Column:
     inner = F.regexp_extract(text, r"POINT\(([^ ]+) ([^)]+)\)", 0)
     lon = F.regexp_extract(text, r"POINT\(([^ ]+) ", 1).cast("double")
     lat = F.regexp_extract(text, r" ([^ )]+)\)$", 1).cast("double")
-    return F.when(inner != "", point_struct(lon, lat))
+    return F.when(inner != "", F.struct(lon.alias("lon"), lat.alias("lat")))

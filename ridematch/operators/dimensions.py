@@ -20,20 +20,6 @@ def rename_areas(zones: DataFrame, renames: DataFrame) -> DataFrame:
     )
 
 
-def join_cab_types(trips: DataFrame, cab_types: DataFrame) -> DataFrame:
-    """Trips with their fleet name resolved from ``cab_type_id``."""
-    return trips.join(cab_types.withColumnRenamed("name", "cab_type"), "cab_type_id", "left")
-
-
-def union_fleets(*fleets: tuple[DataFrame, int]) -> DataFrame:
-    """One trip table from per-fleet tables, tagging each with its ``cab_type_id``."""
-    out = None
-    for df, cab_type_id in fleets:
-        tagged = df.withColumn("cab_type_id", F.lit(cab_type_id))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    return out
-
-
 # DuckDB statement of the same result, for testing against an independent engine.
 RENAMED_ZONES_SQL = """
 SELECT z.zone_id, z.borough, coalesce(trim(r.new_name), z.zone_name) AS zone_name, z.service_zone,
