@@ -1,7 +1,8 @@
 """Mix sources to target weights by fitting each source's word budget exactly where it can be.
 
-Documents are counted by exact length. A proportional share of every length is taken first; a
-bounded-knapsack search fills the rest. Seeded hashes then choose that many documents per length.
+Documents are counted by exact length. A proportional share of every length is taken first, then
+documents worth some hundred thousand words are handed back, the shortest first, and a bounded-knapsack
+search fills what is left. Seeded hashes then choose that many documents per length.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from ridematch.session import reliable_checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP_ROWS = 4096
+SEARCHED = 1 << 18  # words that the search may place anew; a smaller source is fitted by search alone
 
 
 def source_targets(sizes: dict, weights: tuple = (3, 1, 2), share: float = 1.5, repeats: int = 2) -> dict:
@@ -34,7 +36,10 @@ def source_targets(sizes: dict, weights: tuple = (3, 1, 2), share: float = 1.5,
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come closest below ``budget``."""
+    """How many documents of each length to take so that their words come closest below ``budget``.
+
+    No choice comes closer where ``budget`` is at most ``SEARCHED`` words.
+    """
     total = int((lengths * counts).sum())
     take = np.zeros(len(lengths), np.int64)
     order = np.argsort(-lengths)
@@ -45,7 +50,16 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         seen += int(lengths[i] * counts[i])
         take[i] = min(counts[i], max(0, (seen * budget // total - used) // lengths[i]))
         used += int(take[i] * lengths[i])
-    rest = budget - used
+    # A few documents of many lengths give the search more to combine than many of one length.
+    most = 1
+    while True:
+        back = np.minimum(take, most)
+        back[order] *= (back * lengths)[order][::-1].cumsum()[::-1] <= SEARCHED
+        if most >= take.max() or 2 * int((back * lengths).sum()) >= SEARCHED:
+            break
+        most *= 2
+    take -= back
+    rest = budget - int((take * lengths).sum())
     reached = np.zeros(rest + 1, bool)
     reached[0] = True
     last = np.full(rest + 1, -1)

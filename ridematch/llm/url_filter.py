@@ -15,9 +15,8 @@ from ridematch.session import reliable_checkpoint
 
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block")]
-CANONICAL = r"""(?i)<link\s[^>]*?rel=["']?canonical["']?[^>]*?href=["']?([^"'\s>]+)"""
-CANONICAL_LATE = r"""(?i)<link\s[^>]*?href=["']?([^"'\s>]+)["']?[^>]*?rel=["']?canonical"""
-REFRESH = r"""(?i)<meta\s[^>]*?http-equiv=["']?refresh["']?[^>]*?url=["']?([^"'\s>]+)"""
+# Whole tags first, quoted values included; possessive quantifiers keep the time linear on broken pages.
+LINK_TAGS = r"""(?i)<(?:link|meta)\s(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 A_TO_Z = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -68,6 +67,20 @@ def resolved(link, base):
         (known != "") & (where != ""), F.concat(F.translate(known, *A_TO_Z), F.lit("://"), F.translate(where, *A_TO_Z), clean, asked))
 
 
+def _attribute(tag, name: str):
+    """Value of an attribute of ``tag``, without quotes; empty if it has none."""
+    value = F.regexp_extract(tag, rf"""(?i)\s{name}\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++)""", 1)
+    return F.trim(F.regexp_replace(value, """^["']|["']$""", ""))
+
+
+def link_target(tag):
+    """Where a canonical ``link`` or a refreshing ``meta`` tag points; empty for other tags."""
+    canonical = F.array_contains(F.split(F.lower(_attribute(tag, "rel")), r"\s+"), "canonical")
+    refresh = F.lower(_attribute(tag, "http-equiv")) == "refresh"
+    moved = F.regexp_extract(_attribute(tag, "content"), r"""(?i)url\s*+=\s*+["']?+([^"'\s]++)""", 1)
+    return F.when(F.lower(F.substring(tag, 2, 4)) == "link", F.when(canonical, _attribute(tag, "href"))).otherwise(F.when(refresh, moved))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """node and its component's smallest node, for undirected edges (a, b).
 
@@ -90,6 +103,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
 
     A page without a rule is blocked if an alias is blocked by a rule, else allowed. Links are
     read from the whole html and resolved against the page's url; null urls and null html have none.
+    Repeated rows each get their verdict, other columns are ignored, and no pages give no rows.
     """
     found = pages.select("page_id", F.coalesce("url", F.lit("")).alias("u"), F.coalesce("html", F.lit("")).alias("html"))
     host, path = host_and_path(F.col("u"))
@@ -99,8 +113,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
         fits = (F.concat(F.lit("."), "host").endswith(f".{name}")) & F.col("path").startswith(start)
         rule, verdict = F.when(fits, name + start).otherwise(rule), F.when(fits, says).otherwise(verdict)
     judged = found.withColumns({"rule": rule, "own": verdict, "node": F.coalesce(resolved(F.col("u"), F.col("u")), F.regexp_replace("u", "#.*", ""))})
-    links = judged.select(F.col("node").alias("a"), F.explode(F.concat(
-        *(F.regexp_extract_all("html", F.lit(p), F.lit(1)) for p in (CANONICAL, CANONICAL_LATE, REFRESH)))).alias("b"))
+    tags = judged.select(F.col("node").alias("a"), F.explode(F.regexp_extract_all("html", F.lit(LINK_TAGS), F.lit(0))).alias("tag"))
+    links = tags.select("a", link_target(F.col("tag")).alias("b")).filter("b != ''")
     links = reliable_checkpoint(links.withColumn("b", decoded(F.col("b"))).withColumn("b", resolved(F.col("b"), F.col("a"))).filter("a != b and a != ''").distinct())
     out = judged.drop("html", "u")
     if links.isEmpty():

@@ -1,8 +1,12 @@
 """Source mixing and URL verdicts on small rows made up for the test."""
 
+import random
+import time
 from urllib.parse import urljoin
 
-from ridematch.llm.mixing import mix_sources
+import numpy as np
+
+from ridematch.llm.mixing import SEARCHED, fit_budget, mix_sources
 from ridematch.llm.url_filter import decoded, judge_urls, resolved
 
 
@@ -18,6 +22,28 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_budgets_are_met_as_by_trying_all_sums():
+    rng = random.Random(4)
+    for case in range(300):
+        lengths = sorted(rng.sample(range(0, rng.choice((12, 90, 9000))), rng.randrange(1, 9)))
+        counts = [rng.randrange(1, 6) for _ in lengths]
+        budget = rng.randrange(sum(n * c for n, c in zip(lengths, counts)) + 2)
+        sums = 1
+        for n, c in zip(lengths, counts):
+            for _ in range(c):
+                sums |= sums << n
+        best = (sums & (1 << budget + 1) - 1).bit_length() - 1
+        take = fit_budget(np.array(lengths), np.array(counts), budget)
+        assert (take <= counts).all() and (take >= 0).all() and take @ lengths == best, case
+
+
+def test_large_budgets_are_met():
+    lengths, counts = np.array([40, 700, 901, 20_000]), np.array([3, 90_000, 80_000, 5_000])
+    for budget in (SEARCHED * 40 + 1, 99_999_999, 150_000_123):
+        take = fit_budget(lengths, counts, budget)
+        assert (take <= counts).all() and (take >= 0).all() and take @ lengths == budget
+
+
 def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     link = '<link rel="canonical" href="%s">'
     rows = [(1, "http://A.com/de/1", ""), (2, "http://x.net/1", link % "http://A.com/de/1"), (3, "http://x.net/2", link % "http://x.net/1"),
@@ -43,3 +69,14 @@ def test_links_resolve_as_in_the_standard_library(spark):
     texts = {"a&amp;b": "a&b", "&#47;x&#x2F;": "/x/", "&eacute;&#128512;": "é😀", "a&b=1;c&nope;": "a&b=1;c&nope;", "&amp;amp;": "&amp;", "none": "none"}
     rows = spark.createDataFrame([(x,) for x in texts], "text string")
     assert {r.text: r.got for r in rows.withColumn("got", decoded(rows.text)).collect()} == texts
+
+
+def test_tags_left_open_and_odd_attributes(spark):
+    bad = [part * (1_000_000 // len(part)) for part in ("<link ", "<meta x=", '<link rel="', "<link rel=canonical ", "<link " + " " * 999)]
+    pages = [(i, f"http://a.net/{i}", html) for i, html in enumerate(bad)]
+    pages += [(10, "http://b.com/de/", ""), (11, "http://c.net/", "<LINK title='a > b' HREF = 'http://b.com/de/' rel='nofollow Canonical'>"),
+              (12, "http://d.net/", '<link rel="icon" href="http://b.com/de/"><meta name="refresh" content="0;url=http://b.com/de/">')]
+    start = time.monotonic()
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: "allow" for i in range(5)} | {10: "block", 11: "block", 12: "allow"} and time.monotonic() - start < 60
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
