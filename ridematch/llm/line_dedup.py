@@ -22,7 +22,7 @@ PERCENT = 80
 BUCKETS = 1 << 16
 
 
-def _bucket(words: np.ndarray) -> np.ndarray:
+def bucket_of(words: np.ndarray) -> np.ndarray:
     return (words % np.uint64(BUCKETS)).astype(np.int64)
 
 
@@ -32,7 +32,7 @@ def word_ranks(documents: DataFrame) -> np.ndarray:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                total += np.bincount(_bucket(words_by_line(text)[0]), minlength=BUCKETS)
+                total += np.bincount(bucket_of(words_by_line(text)[0]), minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": used, "n": total[used]})
 
@@ -59,7 +59,7 @@ def word_lines(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
             ids, numbers, sizes, sets, keys, parity = [none], [none], [none], [none.astype(np.int32)], [np.empty(0, np.uint64)], [np.empty((0, 2), np.uint64)]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 words, line = words_by_line(text.as_py())
-                place = np.lexsort((words, known.value[_bucket(words)], line))
+                place = np.lexsort((words, known.value[bucket_of(words)], line))
                 words, line = words[place], line[place]
                 new = np.ones(len(words), bool)
                 new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])

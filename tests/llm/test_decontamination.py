@@ -46,6 +46,21 @@ def test_a_closer_passage_does_not_hide_a_reworded_item(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
 
 
+def test_most_items_with_two_in_five_words_changed_are_found(spark):
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    items = [(i, " ".join(rng.choices(vocabulary, k=rng.randrange(15, 60)))) for i in range(100)] + [(200 + i, " ".join(rng.sample(vocabulary, 3))) for i in range(20)]
+    rows = []
+    for item_id, item in items:
+        words = item.split()
+        for i in rng.sample(range(len(words)), int(0.4 * len(words)) if item_id < 200 else 0):
+            words[i] = rng.choice(vocabulary)
+        rows.append((item_id, " ".join(rng.choices(vocabulary, k=150) + words + rng.choices(vocabulary, k=90))))
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert all(a == b for a, b in found)
+    assert len([a for a, _ in found if a < 200]) >= 90 and len([a for a, _ in found if a >= 200]) >= 18
+
+
 def test_common_words_equal_the_table_method():
     rng = random.Random(2)
     for _ in range(200):
