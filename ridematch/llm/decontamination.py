@@ -31,7 +31,7 @@ FEWEST = 5  # words that a text has to hold in any case; shorter items have to b
 VERBATIM = 0.6  # an item found to this share counts without its answer
 ITEM_BLOCK = 4096
 SHARED = 5  # rare words of an item that have to lie together before its cosines are computed
-CHUNK = 1 << 16
+CHUNK = 1 << 14
 RARE_BITS = 1 << 20
 
 
@@ -124,7 +124,7 @@ class Items:
             words = word_hashes(text)
             if len(words):
                 sentences = [s for s in re.split(r"(?<=[.?!])\s+", text) if s.strip()]
-                self.items.append((item_id, words.tolist(), set(word_hashes(sentences[-1]).tolist()), _unit(table[_feature(words)].sum(0, dtype=np.float64))))
+                self.items.append((item_id, words.tolist(), set(words.tolist()), set(word_hashes(sentences[-1]).tolist()), _unit(table[_feature(words)].sum(0, dtype=np.float64))))
                 own, least = rarest(words, counts)
                 rare.append(own)
                 shared.append(least)
@@ -164,9 +164,9 @@ class Items:
         words = word_hashes(text)
         n_steps = -(-len(words) // STEP)
         for item, ranges in self.places(words).items():
-            item_id, own, answer, vector = self.items[item]
-            width, known = int(self.width[item]), set(own)
-            held = least_held(len(own))
+            item_id, own, known, answer, vector = self.items[item]
+            width, held = int(self.width[item]), least_held(len(own))
+            distinct = held - (len(own) - len(known))
             half, final = width // 2, max(0, n_steps - width)
             # Windows that see the rare words, as they are read with half a width on both sides.
             starts = np.unique(np.concatenate([np.arange(max(0, min(high // STEP - width - half + 1, final)), min(low // STEP + half, final) + 1) for low, high in ranges]))
@@ -174,6 +174,8 @@ class Items:
             best = (0.0, 0.0)
             for span in spans:
                 begin = int(span[0])
+                if len(known.intersection(words[max(0, begin - half) * STEP:(int(span[-1]) + width + half) * STEP].tolist())) < distinct:
+                    continue
                 part = words[begin * STEP:(int(span[-1]) + width) * STEP]
                 steps = np.add.reduceat(self.table[_feature(part)], np.arange(0, len(part), STEP), dtype=np.float64)
                 total = np.concatenate((np.zeros((1, RANK)), steps.cumsum(0)))
@@ -183,7 +185,7 @@ class Items:
                 while runs:
                     run = runs.pop()
                     seen = words[max(0, span[run[0]] - half) * STEP:(span[run[-1]] + width + half) * STEP].tolist()
-                    if len(known.intersection(seen)) < held - (len(own) - len(known)):
+                    if len(known.intersection(seen)) < distinct:
                         continue
                     common = common_words(own, seen)
                     share = common / len(own)
