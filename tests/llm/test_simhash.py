@@ -4,6 +4,7 @@ from itertools import combinations, product
 import numpy as np
 import xxhash
 
+from ridematch.llm import simhash
 from ridematch.llm.simhash import allocate, fingerprint, linked_codes, plan, similar_fingerprints, unpacked
 
 
@@ -65,6 +66,24 @@ def test_dense_groups_and_skewed_bits_equal_all_pairs(spark):
     assert {c: found.get(c, c) for c in signed} == label
 
 
+def test_groups_linked_only_between_later_members_equal_all_pairs(spark, monkeypatch):
+    # Many fingerprints make the plan choose wide parts with flipped bits; a few stand for them here.
+    monkeypatch.setattr(simhash, "plan", lambda *_: [(list(range(32)), 1), (list(range(32, 64)), 1)])
+    rng = random.Random(8)
+    codes = set()
+
+    def flipped(code, low, high):
+        return code ^ sum(1 << b for b in rng.sample(range(32), low) + rng.sample(range(32, 64), high))
+
+    for _ in range(40):  # two pairs, linked by one member of each
+        one = rng.getrandbits(64)
+        other = flipped(one, 1, 2)
+        codes |= {one, other, flipped(one, 0, 3), flipped(other, 0, 3)}
+    signed = [c - 2**64 if c >> 63 else c for c in codes]
+    found = {r.node: r.label for r in linked_codes(spark.createDataFrame([(c,) for c in signed], "code long")).collect()}
+    assert {c: found.get(c, c) for c in signed} == groups(signed)
+
+
 def test_plan_covers_every_distance():
     rng = np.random.default_rng(1)
     codes = rng.integers(0, 2**63, 5000, np.int64)
