@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridematch.llm import decontamination, line_dedup, mixing, ngram_join, quality_model
-from ridematch.session import checkpoint_dir
+from ridematch.session import checkpoint_dir, shuffles_freed
 from ridematch.sources.tables import table_path
 
 
@@ -59,6 +59,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4()}"
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        kept = stage(spark, docs, sf_dir)
+        with shuffles_freed(spark):
+            kept.write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
