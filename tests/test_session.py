@@ -1,6 +1,7 @@
 from pathlib import Path
 
-from ridematch.session import shuffles_freed, stored_table
+from ridematch.llm.stored import stored
+from ridematch.session import shuffles_freed
 
 
 def test_stored_table_leaves_no_shuffle_files(spark):
@@ -12,7 +13,7 @@ def test_stored_table_leaves_no_shuffle_files(spark):
         return {f for d in manager.localDirsString() for f in Path(d).rglob("shuffle_*")}
 
     held = shuffle_files()
-    table = stored_table(spark.range(1000).repartition(7))
+    table = stored(spark.range(1000).repartition(7))
     assert not shuffle_files() - held
     assert table.count() == 1000
     with shuffles_freed(spark):
