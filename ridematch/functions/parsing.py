@@ -64,5 +64,6 @@ def number_text(value: Column) -> Column:
 
 def clock_seconds(text: Column) -> Column:
     """Seconds since 1970 of a ``yyyy-MM-dd HH:mm:ss`` text, whatever the session's time zone; null if it isn't one."""
-    time = F.when(text.rlike(CLOCK_PATTERN), text).try_cast("timestamp_ntz")
-    return F.unix_date(time.cast("date")).cast("long") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    # The text stands here once, so a filter on the result does not split its line again for every part of the time.
+    time = F.regexp_extract(text, CLOCK_PATTERN, 0).try_cast("timestamp_ntz")
+    return (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("interval second").cast("long")

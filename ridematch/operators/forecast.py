@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridematch.session import stored_table
+
 WEEKS = 52
 RECENT_WEEKS = 4
 WEEK_HOURS = 168
@@ -20,12 +22,13 @@ WEEK_HOURS = 168
 def forecast_pickups(pickups: DataFrame, zones: DataFrame, start: dt.datetime, hours: int = 744) -> DataFrame:
     """zone_id, hour, pickups and expected for every zone and each of ``hours`` hours from ``start``.
 
-    ``pickups`` has a row for each trip: zone_id and ``at``, seconds since 1970. Only trips before
-    ``start`` count for ``expected``; later ones are counted in ``pickups``.
+    ``pickups`` has a row for each trip: zone_id and ``at``, seconds since 1970; rows without either don't
+    count. Only trips before ``start`` count for ``expected``; later ones are counted in ``pickups``.
     """
     first = int(start.timestamp())
-    hourly = pickups.select("zone_id", F.floor((F.col("at") - first) / 3600).alias("n")).filter(
-        F.col("n").between(-WEEKS * WEEK_HOURS, hours - 1)).groupBy("zone_id", "n").agg(F.count("*").alias("pickups"))
+    # Counted once and kept: the archive is read a single time, and the filters below don't reach its lines.
+    counted = stored_table(pickups.groupBy("zone_id", F.floor((F.col("at") - first) / 3600).alias("n")).agg(F.count("*").alias("pickups")))
+    hourly = counted.filter(F.col("zone_id").isNotNull() & F.col("n").between(-WEEKS * WEEK_HOURS, hours - 1))
     past = hourly.filter("n < 0").withColumn("slot", F.pmod("n", F.lit(WEEK_HOURS)))
     slots = past.groupBy("zone_id", "slot").agg(
         (F.sum("pickups") / WEEKS).alias("usual"), F.sum(F.col("pickups") * F.col("pickups")).alias("squares"),

@@ -7,7 +7,9 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from ridematch.functions.parsing import clock_seconds
 from ridematch.operators.forecast import forecast_pickups
 from ridematch.plans import jobs
 
@@ -45,3 +47,23 @@ def test_error_is_near_a_flat_forecast_or_below(spark, data_root):
     error = sum((r.expected - r.pickups) ** 2 for r in rows)
     flat = sum((recent.get(r.zone_id, 0) - r.pickups) ** 2 for r in rows)
     assert flat > 0 and error <= 1.02 * flat
+
+
+def test_archive_is_read_once_and_incomplete_rows_do_not_count(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noticed(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    first = int(START.timestamp())
+    trips = [(1, first - 3600 * i) for i in range(1, 40)] + [(1, first), (None, first), (1, None)]
+    pickups = spark.createDataFrame(trips, "zone_id int, at long").mapInPandas(noticed, "zone_id int, at long")
+    rows = forecast_pickups(pickups, spark.createDataFrame([(1,)], "zone_id int"), START, 2).collect()
+    assert [r.pickups for r in sorted(rows, key=lambda r: r.hour)] == [1, 0]
+    assert read.value == len(trips)
+
+
+def test_clock_text_is_evaluated_once(spark):
+    assert str(clock_seconds(F.col("written"))).count("written") == 1
