@@ -2,7 +2,7 @@
 
 * :func:`snap_points` gives each point its nearest road edge (ties to the lowest gid). It works
   level by level over a grid whose cell size grows geometrically. At a level with cell size ``s`` a
-  point is joined only to the segments listed in the 3 x 3 block of cells around it. Anything outside
+  point is compared only with the segments that touch the 3 x 3 block of cells around it. Anything outside
   that block is at least ``s`` away, so a point whose answer is already closer than ``s`` is settled
   exactly; the rest move on to the next, coarser level. Cell indices come from a monotone,
   non-expanding map of the coordinates, so points with absurd coordinates still fall into (very
@@ -26,11 +26,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridematch.functions.geo import EARTH_RADIUS_M, haversine_m, planar_distance
-from ridematch.session import broadcast_limit_rows, reliable_checkpoint, stored_table
+from ridematch.session import stored_table
 
 _CELL_CLAMP = 1e15
 _BLOCK_ROWS = 1024  # drivers in a block, about
 _TASK_REQUESTS = 20_000  # requests that search a block in one task, at most about
+_TILE_CELLS = 32  # cells along the side of a tile
+_TASK_POINTS = 200_000  # points of a tile searched in one task, at most about
+_TASK_SEGMENTS = 100_000  # segments of a tile held by one task, at most about
 _CHUNK = 1 << 19  # distances held at once
 _LOG = logging.getLogger(__name__)
 
@@ -43,10 +46,6 @@ def cell_index(x: Column, size: float) -> Column:
     return F.floor(scaled).cast("long")
 
 
-def _maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
-    return F.broadcast(df) if rows <= limit else df
-
-
 # ---------------------------------------------------------------------------------------------
 # Points to road edges
 # ---------------------------------------------------------------------------------------------
@@ -64,27 +63,96 @@ def _segments(ways: DataFrame) -> DataFrame:
     )
 
 
-def _segment_cells(segments: DataFrame, size: float) -> DataFrame:
-    """Each segment listed under every cell its bounding box touches."""
-    boxed = segments.select(
-        "gid", "source", "ax", "ay", "bx", "by",
-        cell_index(F.least("ax", "bx"), size).alias("x0"), cell_index(F.greatest("ax", "bx"), size).alias("x1"),
-        cell_index(F.least("ay", "by"), size).alias("y0"), cell_index(F.greatest("ay", "by"), size).alias("y1"),
-    )
-    return boxed.select(
-        "gid", "source", "ax", "ay", "bx", "by", F.explode(F.sequence("x0", "x1")).alias("cx"), "y0", "y1"
-    ).select("gid", "source", "ax", "ay", "bx", "by", "cx", F.explode(F.sequence("y0", "y1")).alias("cy"))
+def _cells(x: np.ndarray, size: float) -> np.ndarray:
+    """:func:`cell_index` on an array."""
+    return np.floor(np.clip(np.nan_to_num(x / size), -_CELL_CLAMP, _CELL_CLAMP)).astype(np.int64)
 
 
-def segment_distance(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:
+def _to_segments(px: np.ndarray, py: np.ndarray, ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray) -> np.ndarray:
     """Planar distance from p to segment a-b (projection clamped to the ends; a point if a = b)."""
-    dx = bx - ax
-    dy = by - ay
+    dx, dy = bx - ax, by - ay
     len2 = dx * dx + dy * dy
-    t = ((px - ax) * dx + (py - ay) * dy) / len2
-    tc = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t))
-    on_segment = planar_distance(px, py, ax + tc * dx, ay + tc * dy)
-    return F.when(len2 == 0, planar_distance(px, py, ax, ay)).otherwise(on_segment)
+    t = ((px - ax) * dx + (py - ay) * dy) / np.where(len2 == 0, 1.0, len2)
+    # Unlike minimum and maximum, these skip the NaN that an absurd coordinate may give.
+    t = np.fmax(0.0, np.fmin(1.0, t))
+    return _planar(px, py, ax + t * dx, ay + t * dy)
+
+
+def _nearest_in_tile(size: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Function that finds the best of a tile's segments in the 3 x 3 cells around each of its points."""
+    def nearest(points: pd.DataFrame, segments: pd.DataFrame) -> pd.DataFrame:
+        out = pd.DataFrame({"lon": points["lon"], "lat": points["lat"], "gid": pd.array([None] * len(points), "Int64"),
+                            "node": pd.array([None] * len(points), "Int64"), "distance": pd.array([None] * len(points), "Float64")})
+        if not len(points) or not len(segments):
+            return out
+        lon, lat = points["lon"].to_numpy(), points["lat"].to_numpy()
+        cx, cy = _cells(lon, size), _cells(lat, size)
+        left, low = cx.min(), cy.min()
+        wide, high = cx.max() - left + 1, cy.max() - low + 1
+        segments = segments.sort_values("gid", kind="stable")  # the first of equal distances has the lowest gid
+        ends = {c: segments[c].to_numpy() for c in ("ax", "ay", "bx", "by")}
+        # A segment is listed under every cell that its box touches and those around them.
+        x0 = np.maximum(_cells(np.minimum(ends["ax"], ends["bx"]), size) - 1 - left, 0)
+        x1 = np.minimum(_cells(np.maximum(ends["ax"], ends["bx"]), size) + 1 - left, wide - 1)
+        y0 = np.maximum(_cells(np.minimum(ends["ay"], ends["by"]), size) - 1 - low, 0)
+        y1 = np.minimum(_cells(np.maximum(ends["ay"], ends["by"]), size) + 1 - low, high - 1)
+        columns, rows = np.maximum(x1 - x0 + 1, 0), np.maximum(y1 - y0 + 1, 0)
+        listed = np.repeat(np.arange(len(segments)), columns * rows)
+        nth = np.arange(len(listed)) - np.repeat((columns * rows).cumsum() - columns * rows, columns * rows)
+        cell = (x0[listed] + nth // rows[listed]) * high + y0[listed] + nth % rows[listed]
+        order = np.argsort(cell, kind="stable")
+        listed, cell = listed[order], cell[order]
+        mine = (cx - left) * high + cy - low
+        order = np.argsort(mine, kind="stable")
+        cells, starts = np.unique(mine[order], return_index=True)
+        first, last = np.searchsorted(cell, cells), np.searchsorted(cell, cells, "right")
+        found, away = np.full(len(points), -1), np.full(len(points), np.inf)
+        for start, stop, i, j in zip(starts, [*starts[1:], len(order)], first, last, strict=True):
+            if i == j:
+                continue
+            near = listed[i:j]
+            shape = [ends[c][near] for c in ("ax", "ay", "bx", "by")]
+            step = max(1, _CHUNK // (j - i))
+            for at in range(start, stop, step):
+                some = order[at:min(at + step, stop)]
+                with np.errstate(over="ignore", invalid="ignore"):  # absurd coordinates
+                    distance = _to_segments(lon[some, None], lat[some, None], *shape)
+                best = np.nan_to_num(distance, nan=np.inf, posinf=np.inf).argmin(1)
+                found[some], away[some] = near[best], distance[np.arange(len(some)), best]
+        known = found >= 0
+        out.loc[known, "gid"] = segments["gid"].to_numpy()[found[known]]
+        out.loc[known, "node"] = segments["source"].to_numpy()[found[known]]
+        out.loc[known, "distance"] = away[known]
+        return out
+
+    return nearest
+
+
+def _search_tiles(points: DataFrame, segments: DataFrame, size: float) -> DataFrame:
+    """Best edge in the cells around each point. Tiles of many cells are searched at once, in parts where they hold much."""
+    def tile(x: Column, around: int = 0) -> Column:
+        return F.floor((cell_index(x, size) + around) / _TILE_CELLS)
+
+    key = ["tx", "ty", "part", "share"]
+    placed = points.select("lon", "lat", tile(F.col("lon")).alias("tx"), tile(F.col("lat")).alias("ty"))
+    boxes = segments.withColumns({
+        "tx": F.explode(F.sequence(tile(F.least("ax", "bx"), -1), tile(F.greatest("ax", "bx"), 1)))}).withColumn(
+        "ty", F.explode(F.sequence(tile(F.least("ay", "by"), -1), tile(F.greatest("ay", "by"), 1))))
+    parts = placed.groupBy("tx", "ty").agg(F.ceil(F.count("*") / _TASK_POINTS).cast("int").alias("parts"))
+    shares = boxes.groupBy("tx", "ty").agg(F.ceil(F.count("*") / _TASK_SEGMENTS).cast("int").alias("shares"))
+    tiles = stored_table(parts.join(shares, ["tx", "ty"], "left").withColumn("shares", F.coalesce("shares", F.lit(1))))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    left = placed.join(tiles, ["tx", "ty"]).withColumn("part", F.expr("pmod(hash(lon, lat), parts)")).withColumn("share", every("shares"))
+    right = boxes.join(tiles, ["tx", "ty"]).withColumn("share", F.expr("pmod(hash(gid), shares)")).withColumn("part", every("parts"))
+    best = left.select(*key, "lon", "lat").groupBy(*key).cogroup(right.select(*key, *segments.columns).groupBy(*key)).applyInPandas(
+        _nearest_in_tile(size), "lon double, lat double, gid long, node long, distance double")
+    if tiles.filter("shares > 1").isEmpty():
+        return best
+    nearest_first = F.when(F.col("distance").isNotNull(), F.struct("distance", "gid"))
+    return best.groupBy("lon", "lat").agg(F.min_by(F.struct("gid", "node", "distance"), nearest_first).alias("b")).select("lon", "lat", "b.*")
 
 
 def snap_points(
@@ -99,57 +167,20 @@ def snap_points(
     Distance is planar, in degrees, from the point to the edge's shape; ties go to the lowest
     gid. No distance limit: a far point is settled at a coarser level.
     """
-    spark = points.sparkSession
-    limit = broadcast_limit_rows(spark)
-    segments = _segments(ways.select("gid", "source", "geom").filter(F.size("geom") >= 1)).persist()
-    # Listing rows at the finest level bound those of every coarser level: the broadcast bound.
-    finest = _segment_cells(segments, first_cell)
-    n_cells = finest.count()
+    segments = stored_table(_segments(ways.select("gid", "source", "geom").filter(F.size("geom") >= 1)).dropna(subset=["ax", "ay", "bx", "by"]))
     pending = points.select("lon", "lat").dropna().distinct()
-    results, cached = [], [segments]
-    size = first_cell
+    out, size = None, first_cell
     while True:
-        final = size > max_cell
-        level_size = math.inf if final else size
-        cells = _maybe_broadcast(_segment_cells(segments, level_size), n_cells, limit)
-        base = pending.select(
-            "lon", "lat", cell_index(F.col("lon"), level_size).alias("cx0"), cell_index(F.col("lat"), level_size).alias("cy0")
-        )
-        probes = _expand_offsets(base, ["cx", "cy"], 1)
-        # Left join: a point with no edge nearby still yields a row and stays pending.
-        cand = probes.join(cells, ["cx", "cy"], "left")
-        d = segment_distance(F.col("lon"), F.col("lat"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-        cand = cand.select("lon", "lat", "gid", "source", d.alias("d"))
-        nearest_first = F.when(F.col("d").isNotNull(), F.struct("d", "gid"))
-        best = cand.groupBy("lon", "lat").agg(F.min_by(F.struct("gid", "source", "d"), nearest_first).alias("b"))
-        best = best.select("lon", "lat", F.col("b.gid").alias("gid"), F.col("b.source").alias("node"), F.col("b.d").alias("distance"))
-        if final:
-            results.append(best)
-            break
+        last = size > max_cell
+        best = stored_table(_search_tiles(stored_table(pending), segments, math.inf if last else size))
         # Settled: the best edge is nearer than any edge outside the searched cells can be.
-        best = best.withColumn("settled", F.coalesce(F.col("distance") < F.lit(size), F.lit(False))).persist()
-        cached.append(best)
-        results.append(best.filter("settled").drop("settled"))
-        pending = best.filter(~F.col("settled")).select("lon", "lat")
+        settled = F.lit(True) if last else F.coalesce(F.col("distance") < size, F.lit(False))
+        out = best.filter(settled) if out is None else out.unionByName(best.filter(settled))
+        pending = best.filter(~settled).select("lon", "lat")
         _LOG.info("snap level with cell %s done", size)
-        if pending.isEmpty():
-            break
+        if last or pending.isEmpty():
+            return out
         size *= growth
-    return _materialise(results, cached)
-
-
-def _materialise(results: list[DataFrame], cached: list[DataFrame]) -> DataFrame:
-    """Union the per-level results into one checkpointed table and release the level caches.
-
-    The checkpoint gives later stages a plain scan instead of the nested plans of every level.
-    """
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    out = reliable_checkpoint(out)
-    for df in cached:
-        df.unpersist()
-    return out
 
 
 # ---------------------------------------------------------------------------------------------
@@ -333,15 +364,6 @@ def _time_bucket(seconds: int):
     return bucket
 
 
-def _expand_offsets(base: DataFrame, keys: list[str], reach: int) -> DataFrame:
-    """One row per neighbouring cell: every key ``x`` becomes ``x0 + d`` for d in -reach..reach."""
-    df = base
-    for key in keys:
-        df = df.withColumn(f"{key}_d", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-        df = df.withColumn(key, F.col(f"{key}0") + F.col(f"{key}_d")).drop(f"{key}0", f"{key}_d")
-    return df
-
-
 def _empty_shortlist(spark) -> DataFrame:
     return spark.createDataFrame([], "trip_id string, rank int, driver_trip_id string, score double")
 

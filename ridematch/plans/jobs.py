@@ -462,7 +462,7 @@ def _with_road_costs(clean: DataFrame, ways: DataFrame) -> DataFrame:
 def trip_road_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean historical trip snapped to the road graph with its least road travel time."""
     clean = clean_trip_files(spark, data_dir).select("file_path", "line_no", "start_lon", "start_lat", "end_lon", "end_lat")
-    return _with_road_costs(clean, _read(spark, data_dir, "ways")).select("file_path", "line_no", "from_node", "to_node", "cost_s")
+    return _with_road_costs(stored_table(clean), _read(spark, data_dir, "ways")).select("file_path", "line_no", "from_node", "to_node", "cost_s")
 
 
 def calibrate_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
