@@ -1,6 +1,8 @@
 import random
 
+from ridematch.llm import line_dedup
 from ridematch.llm.line_dedup import remove_repeated_lines
+from ridematch.llm.stored import stored
 
 
 def brute_force(rows):
@@ -40,3 +42,19 @@ def test_short_lines_and_lines_without_spaces_repeat(spark):
     rows = [(1, "Les.\nAnd so.\n\n漢字仮名交じり文"), (2, "and so.\nLes.\n\nLes was"), (3, "漢字仮名交じり文\nAnd so on.\nLes.")]
     got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "\nLes was", 3: "And so on."}
+
+
+def test_disk_holds_no_row_for_each_word(spark, monkeypatch):
+    """Lines that share words but are not similar must not be written once for each of those words."""
+    sizes = []
+
+    def counted(rows):
+        kept = stored(rows)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    rng = random.Random(8)
+    text = "\n".join(" ".join(rng.sample([f"w{i}" for i in range(60)], 20)) for _ in range(50))
+    assert line_dedup.repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).count() == 0
+    assert max(sizes) <= 50
