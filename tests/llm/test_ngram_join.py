@@ -1,6 +1,9 @@
 import random
 
-from ridematch.llm.ngram_join import keep_one_per_group, near_duplicate_groups
+import numpy as np
+import pandas as pd
+
+from ridematch.llm.ngram_join import _near, keep_one_per_group, near_duplicate_groups, sketch
 
 
 def brute_force(rows):
@@ -45,3 +48,12 @@ def test_groups_equal_all_pairs(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sketches_tell_large_sets_apart():
+    rng = np.random.default_rng(3)
+    shared, *own = (rng.integers(0, 2**63, size=n).astype(np.uint64) for n in (14_000, 6_000, 6_000, 500))
+    one, loose, close = (np.unique(np.concatenate([shared, part])) for part in (own[0], own[1], np.concatenate([own[0], own[2]])))
+    pairs = pd.DataFrame([(1, 2, len(one), len(loose), sketch(one), sketch(loose)), (1, 3, len(one), len(close), sketch(one), sketch(close))],
+                         columns=["a", "b", "n_a", "n_b", "bits_a", "bits_b"])
+    assert [b for near in _near([pairs]) for b in near["b"]] == [3]
